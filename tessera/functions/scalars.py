@@ -6,6 +6,7 @@ invalid input becomes null (or 0 where stated) instead of raising.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 # Trimmed text that reads as a plain decimal number (optional sign, optional fraction).
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Day-month-year with one- or two-digit day and month.
-DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+# Day-month-year with one- or two-digit day and month, around a separator.
+DAY_MONTH_YEAR_PATTERN = r"^[0-9]{{1,2}}{sep}[0-9]{{1,2}}{sep}[0-9]{{4}}$"
 
 
 def _col(c) -> Column:
@@ -48,7 +49,7 @@ def parse_day_month_year(c, sep: str = "-") -> Column:
 
     Any other form (ISO dates, impossible dates such as 31-02-2024, null) becomes null.
     """
-    pattern = DAY_MONTH_YEAR_PATTERN.replace("-", sep)
+    pattern = DAY_MONTH_YEAR_PATTERN.format(sep=re.escape(sep))
     fmt = f"d{sep}M{sep}yyyy"
     col = _col(c)
     parsed = F.to_date(F.try_to_timestamp(col, F.lit(fmt)))

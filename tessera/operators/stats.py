@@ -15,37 +15,31 @@ def _q(name: str) -> Column:
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included), each pair on its own complete rows.
 
-    ``corr`` raises on a constant column under ANSI mode, so r is built from
-    ``regr_sxy / sqrt(regr_sxx * regr_syy)``, which skip rows where either side is null;
-    a constant side or fewer than two rows gives null.  All unordered pairs are
-    computed in a single aggregate pass and mirrored.
+    Each row is exploded into its unordered column pairs and one grouped aggregate of
+    ``regr_count``/``regr_sxy``/``regr_sxx``/``regr_syy`` runs per pair; these are
+    numerically stable co-moments that skip rows where either side is null, and they
+    combine map-side, so every pair's group is reduced before the shuffle.  ``corr``
+    is avoided because it raises on a constant column under ANSI mode; a constant side
+    or fewer than two complete rows gives null.  Results are mirrored to both orders.
     """
     cols = list(columns)
-    exprs = []
-    pairs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            y, x = _q(cols[j]), _q(cols[i])
-            k = len(pairs)
-            pairs.append((i, j))
-            exprs += [
-                F.regr_count(y, x).alias(f"n{k}"),
-                F.regr_sxy(y, x).alias(f"sxy{k}"),
-                F.regr_sxx(y, x).alias(f"sxx{k}"),
-                F.regr_syy(y, x).alias(f"syy{k}"),
-            ]
-    agg = df.agg(*exprs)
-    entries = []
-    for k, (i, j) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (F.col(f"sxx{k}") > 0) & (F.col(f"syy{k}") > 0),
-                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy{k}") / denom)))
-        if i == j:
-            r = F.when((F.col(f"n{k}") >= 2) & (F.col(f"sxx{k}") > 0), F.lit(1.0))
-        entries.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), r.alias("r")))
-    return agg.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", F.col("e.r").cast("double").alias("r"))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(*[
+        F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), _q(cols[i]).alias("x"), _q(cols[j]).alias("y"))
+        for i, j in pairs
+    ])
+    long = df.select(F.explode(entries).alias("e")).select("e.a", "e.b", "e.x", "e.y")
+    g = long.groupBy("a", "b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.when(ok, F.lit(1.0))).otherwise(
+        F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))))
+    one = g.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.cast("double").alias("r"))
+    mirrored = one.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return one.unionByName(mirrored)
 
 
 def student_t_two_sided_p(t: Column, dof: Column) -> Column:
