@@ -156,3 +156,15 @@ def run_bike_knn_error_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def run_bike_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return model_comparison(hours(spark, root))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB, over views named by table)
+
+BIKE_DAILY_RENTALS_SQL = """
+SELECT station_id, CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN
+         try_cast(concat_ws('-', split_part(date, '/', 3), lpad(split_part(date, '/', 2), 2, '0'), lpad(split_part(date, '/', 1), 2, '0')) AS DATE)
+       END AS rental_date,
+       CAST(SUM(rented_bike_count) AS BIGINT) AS rentals, CAST(COUNT(*) AS BIGINT) AS hours,
+       CAST(COUNT(*) FILTER (WHERE functioning_day = 'Yes') AS BIGINT) AS functioning_hours,
+       CAST(arg_max(hour, rented_bike_count * 100 - hour) AS BIGINT) AS peak_hour
+FROM bike_hours GROUP BY 1, 2"""

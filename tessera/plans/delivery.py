@@ -156,3 +156,20 @@ def run_delivery_survey_modes(spark: SparkSession, root: str) -> DataFrame:
 
 def run_delivery_answer_distribution(spark: SparkSession, root: str) -> DataFrame:
     return answer_distribution(survey(spark, root))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB, over views named by table)
+
+DELIVERY_SURVEY_PREPARE_SQL = """
+SELECT response_id,
+       CAST(NULLIF(regexp_extract(maximum_wait_time, '([0-9]+)', 1), '') AS DOUBLE) AS wait_minutes,
+       CASE WHEN regexp_full_match(trim(low_quantity_low_time), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(low_quantity_low_time) AS DOUBLE) ELSE 0.0 END AS low_quantity_low_time,
+       CASE WHEN regexp_full_match(trim(less_delivery_time), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(less_delivery_time) AS DOUBLE) ELSE 0.0 END AS less_delivery_time,
+       CASE WHEN regexp_full_match(trim(number_of_calls), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(number_of_calls) AS DOUBLE) ELSE 0.0 END AS number_of_calls,
+       COALESCE(reviews, 'NIL') AS reviews, CAST(CASE WHEN output = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS output_label
+FROM delivery_survey"""
+DELIVERY_SURVEY_DESCRIBE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(COUNT({c}) AS BIGINT) AS count, AVG({c}) AS mean,
+        CASE WHEN COUNT({c}) >= 2 THEN STDDEV_SAMP({c}) END AS std, CAST(MIN({c}) AS DOUBLE) AS min,
+        quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75,
+        CAST(MAX({c}) AS DOUBLE) AS max FROM delivery_survey""" for c in NUMERIC)

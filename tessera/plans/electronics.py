@@ -80,3 +80,30 @@ def run_revenue_by_product_type(spark: SparkSession, root: str) -> DataFrame:
 
 def run_electronics_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return monthly_revenue(purchases(spark, root))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB, over views named by table)
+
+_PARSED_DATE = ("CASE WHEN regexp_full_match(purchase_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN "
+                "try_cast(concat_ws('-', split_part(purchase_date, '-', 3), lpad(split_part(purchase_date, '-', 2), 2, '0'), "
+                "lpad(split_part(purchase_date, '-', 1), 2, '0')) AS DATE) END")
+CUSTOMER_SPEND_TABLE_SQL = """
+SELECT customer_id, COALESCE(SUM(total_price), 0.0) AS total_spend, CAST(COUNT(*) AS BIGINT) AS purchase_frequency
+FROM device_purchases WHERE customer_id IS NOT NULL GROUP BY 1"""
+REVENUE_BY_PRODUCT_TYPE_SQL = """
+SELECT product_type, COALESCE(SUM(total_price), 0.0) AS revenue, CAST(COUNT(*) AS BIGINT) AS orders
+FROM device_purchases WHERE product_type IS NOT NULL GROUP BY 1"""
+ELECTRONICS_MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, SUM(total_price) AS revenue, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers
+FROM (SELECT *, {_PARSED_DATE} AS d FROM device_purchases WHERE order_status = 'Completed' AND total_price > 0) t
+WHERE d IS NOT NULL GROUP BY 1"""
+CUSTOMER_FREQUENCY_HISTOGRAM_SQL = """
+WITH f AS (SELECT customer_id, COUNT(*) AS f FROM device_purchases WHERE customer_id IS NOT NULL GROUP BY 1),
+fr AS (SELECT CASE WHEN MIN(f) = MAX(f) THEN MIN(f) - 0.5 ELSE MIN(f) END AS lo,
+              CASE WHEN MIN(f) = MAX(f) THEN MIN(f) + 0.5 ELSE MAX(f) END AS hi FROM f HAVING COUNT(*) > 0),
+bins AS (SELECT i AS bin_index, lo + i * ((hi - lo) / 10) AS bin_lo,
+                CASE WHEN i + 1 >= 10 THEN hi ELSE lo + (i + 1) * ((hi - lo) / 10) END AS bin_hi FROM fr, range(10) r(i))
+SELECT CAST(bin_index AS INTEGER) AS bin_index, bin_lo, bin_hi,
+       CAST((SELECT COUNT(*) FROM f WHERE f >= bin_lo AND (f < bin_hi OR (bin_index = 9 AND f <= bin_hi))) AS BIGINT) AS customers
+FROM bins"""

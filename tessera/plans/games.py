@@ -76,3 +76,29 @@ def run_games_top_publishers(spark: SparkSession, root: str) -> DataFrame:
 
 def run_games_region_mix(spark: SparkSession, root: str) -> DataFrame:
     return region_mix(titles(spark, root))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB, over views named by table)
+
+GAMES_HEADLINE_SQL = """
+SELECT (SELECT SUM(global_sales) FROM game_titles) AS total_global_sales, rank AS top_rank, name AS top_name,
+       platform AS top_platform, genre AS top_genre, publisher AS top_publisher, global_sales AS top_global_sales
+FROM game_titles WHERE global_sales IS NOT NULL ORDER BY global_sales DESC, rank LIMIT 1"""
+GAMES_PER_YEAR_SQL = """
+SELECT CAST(year AS INTEGER) AS year, CAST(COUNT(*) AS BIGINT) AS releases FROM game_titles WHERE year IS NOT NULL GROUP BY 1"""
+GAMES_SALES_BY_GENRE_SQL = """
+SELECT genre, COALESCE(SUM(global_sales), 0.0) AS global_sales FROM game_titles WHERE genre IS NOT NULL GROUP BY 1"""
+GAMES_TOP_PUBLISHERS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY global_sales DESC, publisher COLLATE "binary") AS INTEGER) AS rank_no, publisher, titles, global_sales
+FROM (SELECT publisher, CAST(COUNT(*) AS BIGINT) AS titles, COALESCE(SUM(global_sales), 0.0) AS global_sales
+      FROM game_titles WHERE publisher IS NOT NULL GROUP BY 1 ORDER BY global_sales DESC, publisher COLLATE "binary" LIMIT 10) t"""
+GAMES_REGION_MIX_SQL = """
+WITH g AS (SELECT platform, SUM(COALESCE(na_sales, 0)) AS na_sales, SUM(COALESCE(eu_sales, 0)) AS eu_sales,
+                  SUM(COALESCE(jp_sales, 0)) AS jp_sales, SUM(COALESCE(other_sales, 0)) AS other_sales
+           FROM game_titles WHERE platform IS NOT NULL GROUP BY 1)
+SELECT platform, na_sales, eu_sales, jp_sales, other_sales,
+       CASE WHEN na_sales + eu_sales + jp_sales + other_sales <> 0 THEN 100.0 * na_sales / (na_sales + eu_sales + jp_sales + other_sales) END AS na_pct,
+       CASE WHEN na_sales + eu_sales + jp_sales + other_sales <> 0 THEN 100.0 * eu_sales / (na_sales + eu_sales + jp_sales + other_sales) END AS eu_pct,
+       CASE WHEN na_sales + eu_sales + jp_sales + other_sales <> 0 THEN 100.0 * jp_sales / (na_sales + eu_sales + jp_sales + other_sales) END AS jp_pct,
+       CASE WHEN na_sales + eu_sales + jp_sales + other_sales <> 0 THEN 100.0 * other_sales / (na_sales + eu_sales + jp_sales + other_sales) END AS other_pct
+FROM g"""

@@ -497,3 +497,144 @@ def run_ride_value_quantiles_approx(spark: SparkSession, root: str) -> DataFrame
 
 def run_ride_daily_customers_approx(spark: SparkSession, root: str) -> DataFrame:
     return ride_daily_customers_approx(bookings(spark, root))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB, over views named by table)
+# Each statement states what the query of the same name returns; tests compare the two.
+
+_UTC_DATE = "CAST(timezone('UTC', booking_ts) AS DATE)"
+
+SUCCESSFUL_RIDES_SQL = "SELECT * FROM bookings WHERE booking_status = 'Success'"
+AVG_DISTANCE_BY_VEHICLE_SQL = "SELECT vehicle_type, AVG(ride_distance) AS avg_ride_distance FROM bookings GROUP BY vehicle_type"
+CUSTOMER_CANCELLATION_TOTAL_SQL = """
+SELECT CAST(COALESCE(SUM(CASE WHEN regexp_full_match(trim(canceled_rides_by_customer), '[+-]?[0-9]+')
+                              THEN CAST(trim(canceled_rides_by_customer) AS BIGINT) ELSE 0 END), 0) AS BIGINT)
+       AS total_customer_cancellations
+FROM bookings"""
+RIDES_TOP_CUSTOMERS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_rides, customer_id NULLS LAST) AS INTEGER) AS rank, customer_id, total_rides
+FROM (SELECT customer_id, CAST(COUNT(booking_id) AS BIGINT) AS total_rides FROM bookings GROUP BY customer_id
+      ORDER BY total_rides, customer_id NULLS LAST LIMIT 5) t"""
+DRIVER_ISSUE_INCOMPLETES_SQL = """
+SELECT CAST(COUNT(*) FILTER (WHERE incomplete_rides_reason IN ('Personal Issue', 'Car Issue')) AS BIGINT)
+       AS driver_cancellations_personal_car FROM bookings"""
+PRIME_SEDAN_RATING_RANGE_SQL = """
+SELECT MAX(driver_ratings) AS max_driver_rating, MIN(driver_ratings) AS min_driver_rating
+FROM bookings WHERE vehicle_type = 'Prime Sedan'"""
+UPI_RIDES_SQL = "SELECT * FROM bookings WHERE payment_method = 'UPI'"
+AVG_CUSTOMER_RATING_BY_VEHICLE_SQL = """
+SELECT vehicle_type, AVG(customer_rating) AS avg_customer_rating FROM bookings GROUP BY vehicle_type"""
+SUCCESSFUL_BOOKING_VALUE_SQL = """
+SELECT SUM(booking_value) AS total_successful_booking_value FROM bookings WHERE booking_status = 'Success'"""
+INCOMPLETE_RIDES_LIST_SQL = "SELECT booking_id, incomplete_rides_reason FROM bookings WHERE booking_status = 'Incomplete'"
+RIDE_KPIS_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS total_bookings,
+       100.0 * COUNT(*) FILTER (WHERE booking_status = 'Success') / NULLIF(COUNT(*), 0) AS success_pct,
+       AVG(booking_value) FILTER (WHERE booking_status = 'Success') AS avg_revenue,
+       AVG(customer_rating) AS avg_customer_rating,
+       COALESCE(SUM(booking_value) FILTER (WHERE booking_status = 'Success'), 0.0) AS total_revenue
+FROM bookings"""
+RIDE_STATUS_COUNTS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY rides DESC, booking_status) AS INTEGER) AS rank, booking_status, rides
+FROM (SELECT booking_status, CAST(COUNT(*) AS BIGINT) AS rides FROM bookings
+      WHERE booking_status IS NOT NULL GROUP BY booking_status) t"""
+RIDE_FULFILLMENT_BY_VEHICLE_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY success_pct DESC, vehicle_type) AS INTEGER) AS rank, vehicle_type, success_pct
+FROM (SELECT vehicle_type, 100.0 * COUNT(*) FILTER (WHERE booking_status = 'Success') / COUNT(*) AS success_pct
+      FROM bookings WHERE vehicle_type IS NOT NULL GROUP BY vehicle_type) t"""
+RIDE_REVENUE_BY_VEHICLE_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, vehicle_type) AS INTEGER) AS rank, vehicle_type, revenue
+FROM (SELECT vehicle_type, COALESCE(SUM(booking_value), 0.0) AS revenue FROM bookings
+      WHERE booking_status = 'Success' AND vehicle_type IS NOT NULL GROUP BY vehicle_type) t"""
+RIDE_SUCCESS_DISTANCE_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_distance DESC NULLS LAST, vehicle_type) AS INTEGER) AS rank, vehicle_type, avg_distance
+FROM (SELECT vehicle_type, AVG(ride_distance) AS avg_distance FROM bookings
+      WHERE booking_status = 'Success' AND vehicle_type IS NOT NULL GROUP BY vehicle_type) t"""
+RIDE_TURNAROUND_SQL = """
+SELECT 'v_tat' AS metric, AVG(v_tat) AS value FROM bookings
+UNION ALL SELECT 'c_tat', AVG(c_tat) FROM bookings"""
+RIDE_DEMAND_LEAKAGE_SQL = """
+SELECT 'Cancelled by Customer' AS cause, CAST(COUNT(*) FILTER (WHERE lower(booking_status) LIKE '%customer%') AS BIGINT) AS rides FROM bookings
+UNION ALL SELECT 'Cancelled by Driver', CAST(COUNT(*) FILTER (WHERE lower(booking_status) LIKE '%driver%') AS BIGINT) FROM bookings
+UNION ALL SELECT 'Driver Not Found', CAST(COUNT(*) FILTER (WHERE lower(booking_status) LIKE '%not found%') AS BIGINT) FROM bookings"""
+RIDE_PAYMENT_BY_STATUS_SQL = """
+SELECT payment_method,
+       COALESCE(SUM(booking_value) FILTER (WHERE booking_status = 'Canceled by Customer'), 0.0) AS canceled_by_customer,
+       COALESCE(SUM(booking_value) FILTER (WHERE booking_status = 'Canceled by Driver'), 0.0) AS canceled_by_driver,
+       COALESCE(SUM(booking_value) FILTER (WHERE booking_status = 'Driver Not Found'), 0.0) AS driver_not_found,
+       COALESCE(SUM(booking_value) FILTER (WHERE booking_status = 'Success'), 0.0) AS success
+FROM bookings WHERE payment_method IS NOT NULL AND booking_status IS NOT NULL GROUP BY payment_method"""
+RIDE_PAYMENT_STACK_SQL = """
+WITH s(ordinal, booking_status) AS (VALUES (0, 'Success'), (1, 'Canceled by Customer'), (2, 'Canceled by Driver'), (3, 'Driver Not Found')),
+kept AS (SELECT * FROM bookings WHERE payment_method IS NOT NULL AND booking_status IN (SELECT booking_status FROM s)),
+grid AS (SELECT m.payment_method, s.ordinal, s.booking_status FROM (SELECT DISTINCT payment_method FROM kept) m, s),
+v AS (SELECT g.payment_method, g.ordinal, g.booking_status, COALESCE(SUM(k.booking_value), 0.0) AS value
+      FROM grid g LEFT JOIN kept k ON k.payment_method = g.payment_method AND k.booking_status = g.booking_status
+      GROUP BY ALL)
+SELECT payment_method, booking_status, value,
+       COALESCE(SUM(value) OVER (PARTITION BY payment_method ORDER BY ordinal ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS base,
+       CASE WHEN value > 0 THEN COALESCE(SUM(value) OVER (PARTITION BY payment_method ORDER BY ordinal
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) + value / 2 END AS label_mid
+FROM v"""
+RIDE_DAILY_BOOKINGS_SQL = f"""
+SELECT CAST(day({_UTC_DATE}) AS INTEGER) AS day, CAST(COUNT(*) AS BIGINT) AS bookings
+FROM bookings WHERE booking_ts IS NOT NULL AND month({_UTC_DATE}) = 7 GROUP BY 1"""
+RIDE_DAILY_REVENUE_SQL = f"""
+SELECT CAST(day({_UTC_DATE}) AS INTEGER) AS day, COALESCE(SUM(booking_value), 0.0) AS revenue
+FROM bookings WHERE booking_ts IS NOT NULL AND month({_UTC_DATE}) = 7 AND booking_status = 'Success' GROUP BY 1"""
+RIDE_METRICS_ROWS_SQL = """
+SELECT * FROM (VALUES
+  (1, 'total_bookings', (SELECT CAST(COUNT(*) AS DOUBLE) FROM bookings)),
+  (2, 'distinct_customers', (SELECT CAST(COUNT(DISTINCT customer_id) AS DOUBLE) FROM bookings)),
+  (3, 'customer_cancellations', (SELECT CAST(COUNT(canceled_rides_by_customer) AS DOUBLE) FROM bookings)),
+  (4, 'driver_cancellations', (SELECT CAST(COUNT(canceled_rides_by_driver) AS DOUBLE) FROM bookings)),
+  (5, 'total_value', (SELECT SUM(booking_value) FROM bookings)),
+  (6, 'avg_distance', (SELECT AVG(ride_distance) FROM bookings))) t(position, metric, value)"""
+RIDE_DISTINCT_VALUES_SQL = """
+WITH v AS (
+  SELECT 'vehicle_type' AS column_name, vehicle_type AS value FROM bookings
+  UNION ALL SELECT 'booking_status', booking_status FROM bookings
+  UNION ALL SELECT 'payment_method', payment_method FROM bookings)
+SELECT column_name, value, CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY value COLLATE "binary") AS INTEGER) AS ordinal,
+       CAST(COUNT(*) AS BIGINT) AS rows
+FROM v WHERE value IS NOT NULL GROUP BY column_name, value"""
+RIDE_CANCELLATION_OWNER_SQL = """
+SELECT 'Customer' AS cancellation_source, CAST(COUNT(canceled_rides_by_customer) AS BIGINT) AS total_cancellations FROM bookings
+UNION ALL SELECT 'Driver', CAST(COUNT(canceled_rides_by_driver) AS BIGINT) FROM bookings"""
+RIDE_VALUE_BY_RATING_BAND_SQL = """
+SELECT rating_band, AVG(booking_value) AS avg_booking_value FROM (
+  SELECT CASE WHEN driver_ratings > 0 AND driver_ratings <= 2 THEN 'Poor'
+              WHEN driver_ratings > 2 AND driver_ratings <= 3 THEN 'Below Avg'
+              WHEN driver_ratings > 3 AND driver_ratings <= 4 THEN 'Good'
+              WHEN driver_ratings > 4 AND driver_ratings <= 4.5 THEN 'Very Good'
+              WHEN driver_ratings > 4.5 AND driver_ratings <= 5 THEN 'Excellent' END AS rating_band, booking_value
+  FROM bookings) t
+WHERE rating_band IS NOT NULL AND booking_value IS NOT NULL GROUP BY rating_band"""
+RIDE_PAYMENT_SHARE_SQL = """
+SELECT payment_method, rides, ROUND(100.0 * rides / SUM(rides) OVER (), 1) AS share_pct
+FROM (SELECT payment_method, CAST(COUNT(*) AS BIGINT) AS rides FROM bookings WHERE payment_method IS NOT NULL GROUP BY 1) t"""
+RIDE_INCOMPLETE_COUNTS_SQL = """
+SELECT incomplete_rides, CAST(COUNT(*) AS BIGINT) AS rides FROM bookings WHERE incomplete_rides IS NOT NULL GROUP BY 1"""
+RIDE_STATUS_SHARE_BY_DAY_SQL = f"""
+SELECT booking_date, booking_status, bookings, 100.0 * bookings / SUM(bookings) OVER (PARTITION BY booking_date) AS share_pct
+FROM (SELECT {_UTC_DATE} AS booking_date, booking_status, CAST(COUNT(*) AS BIGINT) AS bookings FROM bookings
+      WHERE booking_status IS NOT NULL AND booking_ts IS NOT NULL GROUP BY 1, 2) t"""
+CURRENT_BOOKINGS_SQL = """
+SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY loaded_at DESC) AS rn
+                            FROM bookings WHERE booking_id IS NOT NULL) t WHERE rn = 1"""
+RIDE_BUSIEST_CUSTOMERS_SQL = f"""
+WITH cur AS ({CURRENT_BOOKINGS_SQL}), c AS (SELECT customer_id, CAST(COUNT(*) AS BIGINT) AS rides FROM cur
+                                            WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY rides DESC, customer_id) AS INTEGER) AS rank, customer_id, rides,
+       100.0 * rides / (SELECT COUNT(*) FROM cur WHERE customer_id IS NOT NULL) AS share_pct
+FROM c ORDER BY rides DESC, customer_id LIMIT 10"""
+RIDE_RATING_DISTRIBUTION_SQL = """
+WITH st AS (SELECT MIN(customer_rating) AS a, MAX(customer_rating) AS b FROM bookings),
+fr AS (SELECT a, b, CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo, CASE WHEN a = b THEN a + 0.5 ELSE b END AS hi FROM st WHERE a IS NOT NULL),
+bins AS (SELECT i AS bin_index, lo + i * ((hi - lo) / 10) AS bin_lo,
+                CASE WHEN i + 1 >= 10 THEN hi ELSE lo + (i + 1) * ((hi - lo) / 10) END AS bin_hi
+         FROM fr, range(10) r(i)),
+x AS (SELECT customer_rating AS v FROM bookings WHERE customer_rating IS NOT NULL)
+SELECT CAST(bin_index AS INTEGER) AS bin_index, bin_lo, bin_hi,
+       CAST((SELECT COUNT(*) FROM x WHERE v >= bin_lo AND (v < bin_hi OR (bin_index = 9 AND v <= bin_hi))) AS BIGINT) AS ride_count
+FROM bins"""

@@ -70,3 +70,14 @@ def run_student_factor_effects(spark: SparkSession, root: str) -> DataFrame:
 
 def run_student_score_model(spark: SparkSession, root: str) -> DataFrame:
     return score_model(records(spark, root))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB, over views named by table)
+
+STUDENT_FACTOR_EFFECTS_SQL = """
+WITH s AS (SELECT 'attendance' AS factor, attendance AS level, exam_score FROM student_records
+           UNION ALL SELECT 'hours_studied', hours_studied, exam_score FROM student_records
+           UNION ALL SELECT 'previous_scores', previous_scores, exam_score FROM student_records)
+SELECT factor, CAST(level AS BIGINT) AS level, CAST(COUNT(*) AS BIGINT) AS students, AVG(exam_score) AS mean_score,
+       CASE WHEN COUNT(*) > 1 THEN STDDEV_SAMP(exam_score) / SQRT(COUNT(*)) END AS std_error
+FROM s WHERE level IS NOT NULL AND exam_score IS NOT NULL GROUP BY 1, 2"""

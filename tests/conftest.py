@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import tempfile
@@ -21,6 +23,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ.setdefault("TZ", "UTC")
     ckpt = tempfile.mkdtemp(prefix="tessera-test-ckpt-")
     s = (
         SparkSession.builder.master("local[4]")
@@ -49,6 +52,12 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
