@@ -26,6 +26,23 @@ def code_dictionary(df: DataFrame, column: str, null_text: str | None = None) ->
     )
 
 
+# Dictionaries up to this many entries in total are applied as literal maps inside the
+# projection (no join); larger ones are joined back, letting adaptive execution choose
+# between a broadcast and a shuffle join from the measured size.
+MAX_LITERAL_CODES = 20_000
+
+
+def fit_code_dictionaries(df: DataFrame, columns: Sequence[str], null_text: str | None = None) -> DataFrame:
+    """(column, value, code) for all columns at once: one pass, ranked per column in parallel."""
+    def v(c):
+        return F.col(f"`{c}`").cast("string") if null_text is None else F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_text))
+
+    stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), v(c).alias("value")) for c in columns])).alias("e"))
+    values = stacked.select("e.column", "e.value").where(F.col("value").isNotNull()).distinct()
+    rank = F.dense_rank().over(Window.partitionBy("column").orderBy("value")) - 1
+    return values.select("column", "value", rank.cast("int").alias("code"))
+
+
 def label_encode(
     df: DataFrame,
     columns: Sequence[str],
@@ -39,12 +56,38 @@ def label_encode(
     null stays null.  Pass ``dictionaries`` to apply codes fitted on other data; unseen
     values then get a null code.
     """
+    columns = list(columns)
+    if not columns:
+        return df
+    if dictionaries is None:
+        fitted = fit_code_dictionaries(df, columns, null_text)
+        entries = fitted.limit(MAX_LITERAL_CODES + 1).collect()
+        if len(entries) <= MAX_LITERAL_CODES:
+            maps: dict[str, list] = {c: [] for c in columns}
+            for r in entries:
+                maps[r["column"]] += [F.lit(r["value"]), F.lit(r["code"])]
+            out = []
+            for c in df.columns:
+                if c in maps:
+                    key = F.col(f"`{c}`") if null_text is None else F.coalesce(F.col(f"`{c}`"), F.lit(null_text))
+                    code = F.element_at(F.create_map(*maps[c]), key.cast("string")) if maps[c] else F.lit(None)
+                    out.append(code.cast("int").alias(c if suffix is None else f"{c}{suffix}"))
+                    if suffix is not None:
+                        out.insert(len(out) - 1, F.col(f"`{c}`"))
+                else:
+                    out.append(F.col(f"`{c}`"))
+            result = df.select(*out)
+            if suffix is None:
+                return result
+            return result.select(*df.columns, *[f"{c}{suffix}" for c in columns])
+        dictionaries = {c: fitted.where(F.col("column") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code"))
+                        for c in columns}
     out = df
     for i, c in enumerate(columns):
-        d = (dictionaries or {}).get(c) or code_dictionary(df, c, null_text)
-        key = _q(c) if null_text is None else F.coalesce(_q(c), F.lit(null_text))
+        d = dictionaries.get(c)
+        key = F.col(f"`{c}`") if null_text is None else F.coalesce(F.col(f"`{c}`"), F.lit(null_text))
         tmp = f"__key_{i}"
-        out = out.withColumn(tmp, key)
+        out = out.withColumn(tmp, key.cast("string"))
         out = out.join(d.withColumnRenamed("__value", tmp), on=tmp, how="left")
         target = c if suffix is None else f"{c}{suffix}"
         out = out.withColumn(target, F.col("__code").cast("int")).drop("__code", tmp)
