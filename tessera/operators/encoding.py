@@ -120,5 +120,5 @@ def one_hot_drop_first(
             name = f"{c}_{level}"
             names.append(name)
             exprs.append(F.coalesce((_q(c) == F.lit(level)).cast("int"), F.lit(0)).alias(name))
-    base = df if keep_source else df.drop(*columns)
-    return base.select("*", *exprs), names
+    out = df.select("*", *exprs)
+    return (out if keep_source else out.drop(*columns)), names
