@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,31 +16,81 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`").cast("double")
 
 
+_MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+_MOMENT_SCHEMA = ("i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double, "
+                  "xmin double, xmax double, ymin double, ymax double")
+
+
+def _pair_moment_rows(n_cols: int):
+    """Per-partition pairwise moments of centred columns, as Gram matrices.
+
+    With ``Z`` the centred values (null as 0) and ``M`` the non-null mask, every pair's
+    count, sums and cross products over the rows where both sides are present are
+    ``M'M``, ``Z'M``, ``(Z*Z)'M`` and ``Z'Z``: a handful of BLAS calls per Arrow batch.
+    The least and greatest value of each side over the same rows are kept too, so a side
+    that is constant on a pair's rows is recognised exactly rather than by rounding.
+    """
+    def run(batches):
+        n, s, ss, sxy = (np.zeros((n_cols, n_cols)) for _ in range(4))
+        lo = np.full((n_cols, n_cols), np.inf)
+        hi = np.full((n_cols, n_cols), -np.inf)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            z = np.where(m > 0, x, 0.0)
+            n += m.T @ m
+            s += z.T @ m
+            ss += (z * z).T @ m
+            sxy += z.T @ z
+            for j in range(n_cols):
+                rows = x[m[:, j] > 0]
+                lo[:, j] = np.fmin(lo[:, j], np.where(np.isnan(rows), np.inf, rows).min(axis=0, initial=np.inf))
+                hi[:, j] = np.fmax(hi[:, j], np.where(np.isnan(rows), -np.inf, rows).max(axis=0, initial=-np.inf))
+        i, j = np.triu_indices(n_cols)
+        yield pd.DataFrame({"i": i.astype("int32"), "j": j.astype("int32"), "n": n[i, j], "sx": s[i, j],
+                            "sy": s[j, i], "sxx": ss[i, j], "syy": ss[j, i], "sxy": sxy[i, j],
+                            "xmin": lo[i, j], "xmax": hi[i, j], "ymin": lo[j, i], "ymax": hi[j, i]})
+    return run
+
+
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included), each pair on its own complete rows.
 
-    Each row is exploded into its unordered column pairs and one grouped aggregate of
-    ``regr_count``/``regr_sxy``/``regr_sxx``/``regr_syy`` runs per pair; these are
-    numerically stable co-moments that skip rows where either side is null, and they
-    combine map-side, so every pair's group is reduced before the shuffle.  ``corr``
-    is avoided because it raises on a constant column under ANSI mode; a constant side
-    or fewer than two complete rows gives null.  Results are mirrored to both orders.
+    A first JVM aggregate finds each column's mean.  Each task then reduces its rows to
+    the pairwise moments of the values centred by those means (see ``_pair_moment_rows``),
+    emitting one row per unordered pair whatever its row count, and a grouped sum of
+    those few rows gives the totals.  Centring keeps ``sum(dx*dy) - sum(dx)*sum(dy)/n``
+    well conditioned even for columns with a large offset.  A side that is constant on
+    the pair's rows, or fewer than two complete rows, gives null.  Results are mirrored
+    to both orders.
     """
     cols = list(columns)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    entries = F.array(*[
-        F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), _q(cols[i]).alias("x"), _q(cols[j]).alias("y"))
-        for i, j in pairs
+    spark = df.sparkSession
+    if not cols:
+        return spark.createDataFrame([], "col_a string, col_b string, r double")
+    means = df.agg(*[F.avg(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    centred = df.select(*[
+        (_q(c) - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0)).alias(f"d{i}")
+        for i, c in enumerate(cols)
     ])
-    long = df.select(F.explode(entries).alias("e")).select("e.a", "e.b", "e.x", "e.y")
-    g = long.groupBy("a", "b").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-    )
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(F.col("a") == F.col("b"), F.when(ok, F.lit(1.0))).otherwise(
-        F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))))
-    one = g.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.cast("double").alias("r"))
+    parts = centred.mapInPandas(_pair_moment_rows(len(cols)), _MOMENT_SCHEMA)
+    # Every pair gets a row even when the input has no partitions at all.
+    empty = [(i, j, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, math.inf, -math.inf, math.inf, -math.inf)
+             for i in range(len(cols)) for j in range(i, len(cols))]
+    parts = parts.unionByName(spark.createDataFrame(empty, _MOMENT_SCHEMA))
+    g = parts.groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in _MOMENTS],
+        F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"), F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"))
+    n = F.col("n")
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    ok = (n >= 2) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")) & (cxx > 0) & (cyy > 0)
+    r = F.when(F.col("i") == F.col("j"), F.when(ok, F.lit(1.0))).otherwise(
+        F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / F.sqrt(cxx * cyy)))))
+    names = F.array(*[F.lit(c) for c in cols])
+    one = g.select(F.element_at(names, F.col("i") + 1).alias("col_a"), F.element_at(names, F.col("j") + 1).alias("col_b"),
+                   r.cast("double").alias("r"))
     mirrored = one.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
     return one.unionByName(mirrored)

@@ -115,6 +115,35 @@ def test_correlation_of_constant_is_null(spark):
     assert len(r) == 9
 
 
+def test_correlation_matches_pairwise_complete_brute_force(spark):
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(7)
+    n = 500
+    base = rng.normal(size=n)
+    pdf = pd.DataFrame({
+        "a": base,
+        "b": 1e9 + 3.0 * base + rng.normal(scale=0.5, size=n),
+        "c": rng.integers(0, 4, size=n).astype("float64"),
+        "tenth": np.full(n, 0.1),
+    })
+    for col, frac in [("a", 0.1), ("b", 0.2), ("c", 0.05)]:
+        pdf.loc[rng.random(n) < frac, col] = np.nan
+    pdf.loc[pdf["c"] == 3.0, "tenth"] = np.nan
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "a double, b double, c double, tenth double")
+    got = {(x.col_a, x.col_b): x.r for x in correlation_long(df.repartition(5), list(pdf.columns)).collect()}
+    want = pdf.corr()
+    for (ca, cb), r in got.items():
+        if ca == "tenth" or cb == "tenth":
+            assert r is None
+        else:
+            assert r == pytest.approx(want.loc[ca, cb], abs=1e-9)
+    assert len(got) == 16
+    empty = correlation_long(df.where("a > 1e12"), ["a", "b"]).collect()
+    assert len(empty) == 4 and all(x.r is None for x in empty)
+
+
 def test_ttest_p_value_matches_table(spark):
     # Two groups chosen so that t = 2.228138852 with 10 degrees of freedom (two-sided p = 0.05).
     a = [0.0, 1.0, 2.0, 3.0, 4.0, 5.0]
