@@ -5,8 +5,8 @@
    anyone's k nearest.  The top-k per vector runs on salted sub-groups first, so a
    vector repeated in a large share of the rows is never sorted by one task.
 2. Vectors are placed on a grid over the two widest features.  Each query row looks
-   at the cells around its own (a ring, widened only for rows that found fewer than
-   k candidates) to get an upper bound D on its k-th distance.
+   at its own cell, then at rings of cells around it (widened only for rows that found
+   fewer than k candidates) to get an upper bound D on its k-th distance.
 3. Every training vector within D of the query lies in the box of cells covering
    [q - D, q + D] in the two grid dimensions, because a coordinate difference never
    exceeds the Euclidean distance.  One equi-join on those cells gives the exact
@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 SALT_BUCKETS = 16
 
 
@@ -67,13 +69,15 @@ def nearest_neighbours(
     ``train_key`` orders ties (smaller first) and must be unique per training row.
     """
     features = list(features)
-    vectors = collapse_training(train, features, train_key, label, k)
+    # Both sides are read by every ring and by the final join: materialise them once.
+    vectors = cut_lineage(collapse_training(train, features, train_key, label, k))
     gnames, glos, gws = _grid(vectors, features, k)
     t = vectors.select(*[F.col(f).cast("double").alias(f"t_{f}") for f in features], F.col(train_key).alias("t_key"),
                        F.col(label).alias("t_label"),
                        *[_cell(F.col(g), lo, w).alias(f"c{d}") for d, (g, lo, w) in enumerate(zip(gnames, glos, gws))])
-    q = test.select(F.col(test_key).alias("q_key"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features],
-                    *[_cell(F.col(g), lo, w).alias(f"qc{d}") for d, (g, lo, w) in enumerate(zip(gnames, glos, gws))])
+    q = cut_lineage(test.select(
+        F.col(test_key).alias("q_key"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features],
+        *[_cell(F.col(g), lo, w).alias(f"qc{d}") for d, (g, lo, w) in enumerate(zip(gnames, glos, gws))]))
     d2 = _dist2(features)
 
     def candidates(rows: DataFrame, lo0, hi0, lo1, hi1) -> DataFrame:
@@ -88,16 +92,17 @@ def nearest_neighbours(
 
     # Upper bound of the k-th distance from rings of cells, widened for under-filled rows.
     bounds = None
-    pending = q.withColumn("ring", F.lit(1))
-    ring = 1
+    # Start from the query's own cell (a few k points on average); widen only the short rows.
+    pending = q.withColumn("ring", F.lit(0))
+    ring = 0
     while True:
         c = candidates(pending, F.col("qc0") - F.col("ring"), F.col("qc0") + F.col("ring"),
                        F.col("qc1") - F.col("ring"), F.col("qc1") + F.col("ring"))
         w = Window.partitionBy("q_key").orderBy("d2", "t_key")
         kth = c.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).groupBy("q_key").agg(
             F.count(F.lit(1)).alias("found"), F.max("d2").alias("bound2"))
-        step = pending.join(kth, "q_key", "left").select(
-            "q_key", F.coalesce("found", F.lit(0)).alias("found"), "bound2").cache()
+        step = cut_lineage(pending.join(kth, "q_key", "left").select(
+            "q_key", F.coalesce("found", F.lit(0)).alias("found"), "bound2"))
         done = step.where(F.col("found") >= k).select("q_key", "bound2")
         bounds = done if bounds is None else bounds.unionByName(done)
         left = step.where(F.col("found") < k)
@@ -107,7 +112,7 @@ def nearest_neighbours(
             # Fewer than k training rows exist at all: every training vector is a candidate.
             bounds = bounds.unionByName(left.select("q_key", F.lit(float("inf")).alias("bound2")))
             break
-        ring = min(ring * 4, max_ring)
+        ring = min(max(1, ring * 4), max_ring)
         pending = q.join(left.select("q_key"), "q_key").withColumn("ring", F.lit(ring))
 
     # Exact candidates: the box of cells covering the bound in both grid dimensions.

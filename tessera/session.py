@@ -23,8 +23,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         # A single-machine session has no shared file system to find; use a private folder.
+        # The setting itself is fixed once the session runs, so the context records it.
         root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
