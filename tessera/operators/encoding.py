@@ -7,11 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 
 def _q(name: str):
     return F.col(f"`{name}`")
 
 
+def dense_codes(values: DataFrame, group: Sequence[str], value: str, code: str = "code") -> DataFrame:
+    """Number distinct ``value`` rows 0..n-1 in sorted order within each ``group``, spread over tasks.
+
+    A window over the whole group would send every distinct value of a column to one
+    task.  Instead the rows are range-partitioned by (group, value) and saved, so each
+    value's task is fixed; each task numbers its own rows, and a small table of row
+    counts per (task, group) gives each task's starting offset.
+    """
+    group = list(group)
+    n = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = values.repartitionByRange(n, *group, value).withColumn("__part", F.spark_partition_id())
+    ranged = cut_lineage(ranged)
+    local = F.row_number().over(Window.partitionBy("__part", *group).orderBy(value))
+    counts = ranged.groupBy("__part", *group).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", *group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    numbered = ranged.withColumn("__local", local).join(offsets, ["__part", *group])
+    return numbered.select(*values.columns, (F.col("__offset") + F.col("__local") - 1).cast("int").alias(code))
+
+
 def code_dictionary(df: DataFrame, column: str, null_text: str | None = None) -> DataFrame:
     """Distinct values of a column with codes 0..k-1 in code-point order.
 
@@ -21,9 +43,7 @@ def code_dictionary(df: DataFrame, column: str, null_text: str | None = None) ->
     """
     v = _q(column) if null_text is None else F.coalesce(_q(column), F.lit(null_text))
     values = df.select(v.alias("__value")).where(F.col("__value").isNotNull()).distinct()
-    return values.select(
-        "__value", (F.dense_rank().over(Window.orderBy("__value")) - 1).alias("__code")
-    )
+    return dense_codes(values, [], "__value", "__code")
 
 
 # Dictionaries up to this many entries in total are applied as literal maps inside the
@@ -33,14 +53,13 @@ MAX_LITERAL_CODES = 20_000
 
 
 def fit_code_dictionaries(df: DataFrame, columns: Sequence[str], null_text: str | None = None) -> DataFrame:
-    """(column, value, code) for all columns at once: one pass, ranked per column in parallel."""
+    """(column, value, code) for all columns at once: one pass, numbered in parallel (see ``dense_codes``)."""
     def v(c):
         return F.col(f"`{c}`").cast("string") if null_text is None else F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_text))
 
     stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), v(c).alias("value")) for c in columns])).alias("e"))
     values = stacked.select("e.column", "e.value").where(F.col("value").isNotNull()).distinct()
-    rank = F.dense_rank().over(Window.partitionBy("column").orderBy("value")) - 1
-    return values.select("column", "value", rank.cast("int").alias("code"))
+    return dense_codes(values, ["column"], "value")
 
 
 def label_encode(
@@ -96,9 +115,18 @@ def label_encode(
     return out.select(*df.columns, *[f"{c}{suffix}" for c in columns])
 
 
+# Indicator columns are one per level, so a column with more levels than this is not a
+# category and is refused rather than widening every row.
+MAX_INDICATOR_LEVELS = 1_000
+
+
 def sorted_levels(df: DataFrame, column: str) -> list:
     """Sorted distinct non-null values (a bounded category list) for indicator encoding."""
-    return [r[0] for r in df.select(_q(column)).where(_q(column).isNotNull()).distinct().orderBy(column).collect()]
+    levels = df.select(_q(column).alias("v")).where(F.col("v").isNotNull()).distinct()
+    rows = levels.orderBy("v").limit(MAX_INDICATOR_LEVELS + 1).collect()
+    if len(rows) > MAX_INDICATOR_LEVELS:
+        raise ValueError(f"{column} has more than {MAX_INDICATOR_LEVELS} levels; it cannot be indicator-encoded")
+    return [r[0] for r in rows]
 
 
 def one_hot_drop_first(

@@ -144,6 +144,26 @@ def test_correlation_matches_pairwise_complete_brute_force(spark):
     assert len(empty) == 4 and all(x.r is None for x in empty)
 
 
+def test_dictionary_codes_follow_code_point_order_across_tasks(spark):
+    import random
+
+    from tessera.operators.encoding import code_dictionary, fit_code_dictionaries
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice([f"x{rnd.randint(0, 3000):05d}", None, "é", "", "Z"]),
+             rnd.choice(["a", "b", None, f"c{rnd.randint(0, 50)}"])) for _ in range(20000)]
+    df = spark.createDataFrame(rows, "p string, q string").repartition(6)
+    got = {(r.column, r.value): r.code for r in fit_code_dictionaries(df, ["p", "q"], "nan").collect()}
+    want = {}
+    for i, c in enumerate(["p", "q"]):
+        levels = sorted({r[i] if r[i] is not None else "nan" for r in rows}, key=lambda t: t.encode("utf-8"))
+        want.update({(c, v): code for code, v in enumerate(levels)})
+    assert got == want
+    single = {r[0]: r[1] for r in code_dictionary(df, "p").collect()}
+    levels = sorted({r[0] for r in rows if r[0] is not None}, key=lambda t: t.encode("utf-8"))
+    assert single == {v: code for code, v in enumerate(levels)}
+
+
 def test_ttest_p_value_matches_table(spark):
     # Two groups chosen so that t = 2.228138852 with 10 degrees of freedom (two-sided p = 0.05).
     a = [0.0, 1.0, 2.0, 3.0, 4.0, 5.0]
