@@ -18,6 +18,7 @@ Work grows with the number of nearby points, not with train x test.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,9 +67,12 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The k nearest training rows of every test row: (test_key, rank 1..k, distance, neighbour label).
 
-    ``train_key`` orders ties (smaller first) and must be unique per training row.
+    ``train_key`` orders ties (smaller first) and must be unique per training row.  Rows
+    with a missing feature have no distance: they are neither neighbours nor queries.
     """
     features = list(features)
+    present = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
+    train, test = train.where(present), test.where(present)
     # Both sides are read by every ring and by the final join: materialise them once.
     vectors = cut_lineage(collapse_training(train, features, train_key, label, k))
     gnames, glos, gws = _grid(vectors, features, k)

@@ -7,6 +7,8 @@ held-out hours.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +47,20 @@ def daily_rentals(df: DataFrame) -> DataFrame:
 def model_frame(df: DataFrame) -> DataFrame:
     """Coded texts, numeric label and a sortable row key (station, parsed date, hour)."""
     coded = label_encode(df, ["seasons", "holiday"], suffix="_enc")
-    return coded.withColumn("label", (F.col("functioning_day") == "Yes").cast("int")).withColumn(
+    label = F.coalesce(F.col("functioning_day") == "Yes", F.lit(False)).cast("int")
+    return coded.withColumn("label", label).withColumn(
         "row_key", F.struct("station_id", parse_day_month_year("date", sep="/").alias("day"), "hour"))
 
 
-def shared_split(df: DataFrame, seed: int = 42) -> DataFrame:
-    return stratified_split(model_frame(df), ["station_id", "date", "hour"], "label", 0.3, seed)
+def shared_split(df: DataFrame, seed: int = 42, features: list[str] = DAY_FEATURES) -> DataFrame:
+    """The 70/30 split of the hours whose model features are all present.
+
+    A learner cannot place a row with a missing feature, and a missing distance would
+    rank first among k-NN neighbours, so such rows are neither trained on nor scored.
+    Each row's side depends only on its own identity, so the rule moves no other row.
+    """
+    complete = model_frame(df).where(reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features]))
+    return stratified_split(complete, ["station_id", "date", "hour"], "label", 0.3, seed)
 
 
 
@@ -113,7 +123,7 @@ def knn_error_sweep(df: DataFrame, k_max: int = 39) -> DataFrame:
 
 
 def feature_ranking(spark: SparkSession, df: DataFrame, seed: int = 42) -> DataFrame:
-    split = shared_split(df, seed)
+    split = shared_split(df, seed, RANKED_FEATURES)
     train = split.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
     model = learners.fit(train, RANKED_FEATURES, learners.forest_classifier(seed=seed))
     return learners.importances(spark, model, RANKED_FEATURES)

@@ -50,6 +50,27 @@ def test_knn_matches_brute_force(spark):
         assert [h[1] for h in have] == pytest.approx([w[1] for w in want])
 
 
+def test_knn_skips_rows_with_missing_features(spark):
+    train = [(1, 0.0, 0.0, 1), (2, None, 0.0, 0), (3, 5.0, 5.0, 0), (4, 1.0, 1.0, 1)]
+    test = [(10, 0.0, 0.0), (11, None, 1.0)]
+    tdf = spark.createDataFrame(train, "key long, a double, b double, label int")
+    qdf = spark.createDataFrame(test, "qid long, a double, b double")
+    got = knn.nearest_neighbours(tdf, qdf, ["a", "b"], 3, "key", "qid", "label").orderBy("qid", "rank").collect()
+    assert [(r.qid, r["rank"], r.neighbour_label) for r in got] == [(10, 1, 1), (10, 2, 1), (10, 3, 0)]
+    assert got[2].distance == pytest.approx(math.sqrt(50.0))
+
+
+def test_bike_models_score_only_complete_rows(spark):
+    from tessera.plans import bikes
+
+    hours = read_table(spark, data_dir("odd"), "bike_hours")
+    split = bikes.shared_split(hours)
+    assert split.where(" or ".join(f"{c} is null" for c in bikes.DAY_FEATURES)).count() == 0
+    row = bikes.day_forest(hours).first()
+    assert row.test_rows == split.where("split = 'test'").count()
+    assert all(0.0 <= row[m] <= 1.0 for m in bikes.METRICS)
+
+
 def test_knn_votes_break_ties_to_zero(spark):
     rows = [(1, 1, 1, 0.0, 1), (1, 2, 2, 0.0, 0), (1, 3, 3, 0.0, 1)]
     df = spark.createDataFrame(rows, "qid long, rank int, t long, distance double, neighbour_label int")
