@@ -168,6 +168,22 @@ SELECT response_id,
        CASE WHEN regexp_full_match(trim(number_of_calls), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(number_of_calls) AS DOUBLE) ELSE 0.0 END AS number_of_calls,
        COALESCE(reviews, 'NIL') AS reviews, CAST(CASE WHEN output = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS output_label
 FROM delivery_survey"""
+# The thirty-one five-level answer columns of the survey table, in table order.
+ANSWER_QUESTIONS = [
+    "ease_and_convenient", "time_saving", "more_restaurant_choices", "easy_payment_option",
+    "more_offers_and_discount", "good_food_quality", "good_tracking_system", "self_cooking", "health_concern",
+    "late_delivery", "poor_hygiene", "bad_past_experience", "unavailability", "unaffordable", "long_delivery_time",
+    "delay_of_delivery_person_getting_assigned", "delay_of_delivery_person_picking_up_food", "wrong_order_delivered",
+    "missing_item", "order_placed_by_mistake", "residence_in_busy_location", "google_maps_accuracy",
+    "good_road_condition", "delivery_person_ability", "influence_of_rating", "high_quality_of_package", "politeness",
+    "freshness", "temperature", "good_taste", "good_quantity",
+]
+DELIVERY_ANSWER_DISTRIBUTION_SQL = "WITH answers AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS question, {c} AS answer FROM delivery_survey WHERE {c} IS NOT NULL" for c in ANSWER_QUESTIONS
+) + """)
+SELECT question, answer, CAST(COUNT(*) AS BIGINT) AS respondents,
+       100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY question) AS share_pct
+FROM answers GROUP BY question, answer"""
 DELIVERY_SURVEY_DESCRIBE_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, CAST(COUNT({c}) AS BIGINT) AS count, AVG({c}) AS mean,
         CASE WHEN COUNT({c}) >= 2 THEN STDDEV_SAMP({c}) END AS std, CAST(MIN({c}) AS DOUBLE) AS min,
