@@ -184,6 +184,25 @@ DELIVERY_ANSWER_DISTRIBUTION_SQL = "WITH answers AS (" + " UNION ALL ".join(
 SELECT question, answer, CAST(COUNT(*) AS BIGINT) AS respondents,
        100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY question) AS share_pct
 FROM answers GROUP BY question, answer"""
+# Text columns of the survey table other than the free-text reviews, in table order.
+SURVEY_TEXT_COLUMNS = [
+    "gender", "marital_status", "occupation", "monthly_income", "educational_qualifications", "medium_p1",
+    "medium_p2", "meal_p1", "meal_p2", "perference_p1", "perference_p2", "ease_and_convenient", "time_saving",
+    "more_restaurant_choices", "easy_payment_option", "more_offers_and_discount", "good_food_quality",
+    "good_tracking_system", "self_cooking", "health_concern", "late_delivery", "poor_hygiene", "bad_past_experience",
+    "unavailability", "unaffordable", "long_delivery_time", "delay_of_delivery_person_getting_assigned",
+    "delay_of_delivery_person_picking_up_food", "wrong_order_delivered", "missing_item", "order_placed_by_mistake",
+    "influence_of_time", "order_time", "maximum_wait_time", "residence_in_busy_location", "google_maps_accuracy",
+    "good_road_condition", "low_quantity_low_time", "delivery_person_ability", "influence_of_rating",
+    "less_delivery_time", "high_quality_of_package", "number_of_calls", "politeness", "freshness", "temperature",
+    "good_taste", "good_quantity", "output",
+]
+DELIVERY_SURVEY_MODES_SQL = "WITH counted AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS mode_value, CAST(COUNT(*) AS BIGINT) AS occurrences "
+    f"FROM delivery_survey WHERE {c} IS NOT NULL GROUP BY {c}" for c in SURVEY_TEXT_COLUMNS
+) + """)
+SELECT column_name, mode_value, occurrences FROM counted
+QUALIFY occurrences = MAX(occurrences) OVER (PARTITION BY column_name)"""
 DELIVERY_SURVEY_DESCRIBE_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, CAST(COUNT({c}) AS BIGINT) AS count, AVG({c}) AS mean,
         CASE WHEN COUNT({c}) >= 2 THEN STDDEV_SAMP({c}) END AS std, CAST(MIN({c}) AS DOUBLE) AS min,
