@@ -638,3 +638,32 @@ x AS (SELECT customer_rating AS v FROM bookings WHERE customer_rating IS NOT NUL
 SELECT CAST(bin_index AS INTEGER) AS bin_index, bin_lo, bin_hi,
        CAST((SELECT COUNT(*) FROM x WHERE v >= bin_lo AND (v < bin_hi OR (bin_index = 9 AND v <= bin_hi))) AS BIGINT) AS ride_count
 FROM bins"""
+
+
+def _turnaround_bins_sql(measure: str, n: int = 10) -> str:
+    """Right-closed equal-width bins of one turnaround measure, edges built as in ``cut_bins``."""
+    return f"""
+SELECT '{measure}' AS measure, (lo + hi) / 2 AS tat_mid, AVG(customer_rating) AS avg_customer_rating
+FROM bookings
+JOIN (
+  SELECT l.e AS lo, h.e AS hi FROM
+    (SELECT i, CASE WHEN i <= 0 THEN first_edge WHEN i >= {n} THEN top ELSE base + i * ((top - base) / {n}) END AS e
+     FROM frame, range(0, {n + 1}) r(i)) l
+  JOIN
+    (SELECT i, CASE WHEN i <= 0 THEN first_edge WHEN i >= {n} THEN top ELSE base + i * ((top - base) / {n}) END AS e
+     FROM frame, range(0, {n + 1}) r(i)) h ON h.i = l.i + 1
+) bins ON {measure} > lo AND {measure} <= hi
+WHERE customer_rating IS NOT NULL
+GROUP BY lo, hi"""
+
+
+def _turnaround_frame_sql(measure: str) -> str:
+    pad = "CASE WHEN a = 0 THEN 0.001 ELSE abs(a) * 0.001 END"
+    return f"""SELECT CASE WHEN a = b THEN a - {pad} ELSE a END AS base,
+       CASE WHEN a = b THEN a + {pad} ELSE b END AS top,
+       CASE WHEN a = b THEN a - {pad} ELSE a - (b - a) * 0.001 END AS first_edge
+FROM (SELECT MIN({measure}) AS a, MAX({measure}) AS b FROM bookings) s"""
+
+
+RIDE_RATING_BY_TURNAROUND_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (WITH frame AS ({_turnaround_frame_sql(m)}) {_turnaround_bins_sql(m)})" for m in ("v_tat", "c_tat"))
