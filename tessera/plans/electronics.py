@@ -107,3 +107,28 @@ bins AS (SELECT i AS bin_index, lo + i * ((hi - lo) / 10) AS bin_lo,
 SELECT CAST(bin_index AS INTEGER) AS bin_index, bin_lo, bin_hi,
        CAST((SELECT COUNT(*) FROM f WHERE f >= bin_lo AND (f < bin_hi OR (bin_index = 9 AND f <= bin_hi))) AS BIGINT) AS customers
 FROM bins"""
+
+
+def _capped_sql(c: str) -> str:
+    fence = f"(q3_{c} - q1_{c}) * 1.5"
+    return f"CASE WHEN {c} IS NULL THEN NULL ELSE LEAST(GREATEST({c}, q1_{c} - {fence}), q3_{c} + {fence}) END AS {c}"
+
+
+def _scaled_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN NULL WHEN sd_{c} = 0 THEN 0.0 ELSE ({c} - mean_{c}) / sd_{c} END AS {c}"
+
+
+ELECTRONICS_CLEAN_SQL = f"""
+WITH kept AS (
+  SELECT CAST(age AS DOUBLE) AS age, gender, loyalty_member, product_type, order_status, payment_method,
+         shipping_type, CAST(rating AS DOUBLE) AS rating, total_price, unit_price, CAST(quantity AS DOUBLE) AS quantity,
+         CASE WHEN regexp_full_match(purchase_date, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
+              THEN CAST(try_strptime(purchase_date, '%d-%m-%Y') AS DATE) END AS purchase_date,
+         COALESCE(addons_purchased, 'None') AS addons_purchased, COALESCE(addon_total, 0.0) AS addon_total
+  FROM device_purchases WHERE total_price > 0 AND unit_price > 0),
+fences AS (SELECT {", ".join(f"quantile_cont({c}, 0.25) AS q1_{c}, quantile_cont({c}, 0.75) AS q3_{c}" for c in CAPPED_COLUMNS)}
+           FROM kept),
+capped AS (SELECT * REPLACE ({", ".join(_capped_sql(c) for c in CAPPED_COLUMNS)}) FROM kept, fences),
+moments AS (SELECT {", ".join(f"AVG({c}) AS mean_{c}, stddev_pop({c}) AS sd_{c}" for c in CAPPED_COLUMNS)} FROM capped)
+SELECT {", ".join(CLEAN_COLUMNS)} FROM (
+  SELECT * REPLACE ({", ".join(_scaled_sql(c) for c in CAPPED_COLUMNS)}) FROM capped, moments)"""
