@@ -81,3 +81,22 @@ WITH s AS (SELECT 'attendance' AS factor, attendance AS level, exam_score FROM s
 SELECT factor, CAST(level AS BIGINT) AS level, CAST(COUNT(*) AS BIGINT) AS students, AVG(exam_score) AS mean_score,
        CASE WHEN COUNT(*) > 1 THEN STDDEV_SAMP(exam_score) / SQRT(COUNT(*)) END AS std_error
 FROM s WHERE level IS NOT NULL AND exam_score IS NOT NULL GROUP BY 1, 2"""
+
+
+# Columns of the student table, in table order.
+STUDENT_COLUMNS = [
+    "student_id", "hours_studied", "attendance", "parental_involvement", "access_to_resources",
+    "extracurricular_activities", "sleep_hours", "previous_scores", "motivation_level", "internet_access",
+    "tutoring_sessions", "family_income", "teacher_quality", "school_type", "peer_influence", "physical_activity",
+    "learning_disabilities", "parental_education_level", "distance_from_home", "gender", "exam_score",
+]
+STUDENT_NULL_PROFILE_SQL = "WITH counts AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT({c}) AS BIGINT) AS non_null, CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS nulls, "
+    f"CAST(COUNT(*) AS BIGINT) AS total_rows FROM student_records" for c in STUDENT_COLUMNS
+) + """),
+declared AS (
+  SELECT column_name, CAST(ordinal_position AS INTEGER) AS position,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS spark_type
+  FROM information_schema.columns WHERE table_name = 'student_records')
+SELECT column_name, position, spark_type, non_null, nulls, total_rows FROM counts JOIN declared USING (column_name)"""
