@@ -6,7 +6,7 @@ filter under further orders before their sets are compared.  The orders put comm
 many documents share bring few documents together.
 
 Only components are asked for, so links inside a component that is already known are not sought again: documents
-that meet are first compared with one pivot per token, and then only across components.
+that meet are first compared with one pivot each, and then only across components.
 """
 
 from __future__ import annotations
@@ -63,21 +63,26 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def prefix(tokens: np.ndarray, order: int, common: np.ndarray, percent: int) -> np.ndarray:
-    """The tokens that a similar set must share one of, under the order of the given number.
+class TokenOrders:
+    """Total orders of tokens: by a hash each, with the listed common tokens last, least common first."""
 
-    ``common`` has the listed tokens, least common first; they come after all others.
-    """
-    n = len(tokens)
-    length = n - -(-percent * n // 100) + 1 if n else 0
-    rank = tokens * np.uint64(ORDERS[order])
-    if len(common) and n:
-        by_token = np.argsort(common)
-        places = np.minimum(np.searchsorted(common, tokens, sorter=by_token), len(common) - 1)
-        places = by_token[places]
-        listed = common[places] == tokens
-        return tokens[np.lexsort((rank, np.where(listed, places + 1, 0)))[:length]]
-    return tokens[np.argpartition(rank, length - 1)[:length]] if n else tokens
+    def __init__(self, common: np.ndarray):
+        places = np.argsort(common)
+        self.common, self.last = common[places], places.astype(np.uint64) | np.uint64(1 << 63)
+
+    def prefix(self, tokens: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that a similar set must share one of, and which of them are listed as common."""
+        n = len(tokens)
+        if not n:
+            return tokens, np.zeros(0, bool)
+        rank, listed = (tokens * np.uint64(ORDERS[order])) >> np.uint64(1), np.zeros(n, bool)
+        if len(self.common):
+            places = np.minimum(np.searchsorted(self.common, tokens), len(self.common) - 1)
+            listed = self.common[places] == tokens
+            rank = np.where(listed, self.last[places], rank)
+        length = n - -(-percent * n // 100) + 1
+        first = np.argpartition(rank, length - 1)[:length]
+        return tokens[first], listed[first]
 
 
 def similar_enough(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
@@ -130,24 +135,28 @@ def connected_components(links: DataFrame) -> DataFrame:
                                 .select("node", F.coalesce("parent", "component").alias("component")))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, common: np.ndarray, percent: int, size: int) -> DataFrame:
     """The pairs (one, two) that share a prefix token under every order and are similar enough."""
+    listed = pairs.sparkSession.sparkContext.broadcast(common)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = TokenOrders(listed.value)
         last, first, prefixes = None, np.zeros(0, np.uint64), []
         for batch in batches:
             one, two = [], []
             for a, b, packed_a, packed_b in zip(*(batch[name] for name in ("one", "two", "a", "b"))):
                 if a != last:
                     last, first = a, np.frombuffer(packed_a.as_py(), np.uint64)
-                    prefixes = [prefix(first, k, common, percent) for k in range(1, len(ORDERS))]
+                    prefixes = [orders.prefix(first, k, percent)[0] for k in range(1, len(ORDERS))]
                 other = np.frombuffer(packed_b.as_py(), np.uint64)
-                if all(np.isin(prefixes[k - 1], prefix(other, k, common, percent), assume_unique=True).any()
+                if all(np.isin(prefixes[k - 1], orders.prefix(other, k, percent)[0], assume_unique=True).any()
                        for k in range(1, len(ORDERS))) and similar_enough(first, other, percent):
                     one.append(a.as_py())
                     two.append(b.as_py())
             yield pa.RecordBatch.from_pydict({"one": pa.array(one, pa.int64()), "two": pa.array(two, pa.int64())})
 
+    nodes = cut_lineage(pairs.select(F.explode(F.array("one", "two")).alias("node")).distinct())
+    sets = _write_sets(keep_by(texts, nodes, "node", "left_semi"), size)
     rows = (pairs.join(sets.withColumnsRenamed({"node": "two", "tokens": "b"}), "two")
             .join(sets.withColumnsRenamed({"node": "one", "tokens": "a"}), "one").select("one", "two", "a", "b"))
     return cut_lineage(rows.mapInArrow(verify, "one long, two long"))
@@ -160,23 +169,29 @@ def keep_by(rows: DataFrame, listed: DataFrame, column: str, how: str) -> DataFr
     return rows.join(F.broadcast(listed) if small else listed, column, how)
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared folder and read them again, which takes less room than a checkpoint."""
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _outlines(texts: DataFrame, common: np.ndarray, percent: int, size: int) -> DataFrame:
     """Per node: size and digest of its set, and its prefix under the first order in listed and other tokens.
 
     Written to the shared folder, as several steps read it.
     """
-    listed = texts.sparkSession.sparkContext.broadcast(np.sort(common))
+    listed = texts.sparkSession.sparkContext.broadcast(common)
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders = TokenOrders(listed.value)
         for batch in batches:
             start = 0
             for part in slices(batch["text"], 1 << 24):
                 sets = shingle_sets(part, size)
                 shared, rare = [], []
                 for tokens in sets:
-                    first = prefix(tokens, 0, common_order.value, percent)
-                    places = np.minimum(np.searchsorted(listed.value, first), max(len(listed.value) - 1, 0))
-                    known = listed.value[places] == first if len(listed.value) else np.zeros(len(first), bool)
+                    first, known = orders.prefix(tokens, 0, percent)
                     shared.append(_signed(first[known]))
                     rare.append(_signed(first[~known]))
                 yield pa.RecordBatch.from_pydict({
@@ -185,11 +200,8 @@ def _outlines(texts: DataFrame, common: np.ndarray, percent: int, size: int) ->
                     "shared": pa.array(shared, pa.list_(pa.int64())), "rare": pa.array(rare, pa.list_(pa.int64()))})
                 start += len(part)
 
-    common_order = texts.sparkSession.sparkContext.broadcast(common)
-    path = work_path(texts.sparkSession, "outlines")
-    (texts.mapInArrow(outline, "node long, n_shingles long, digest binary, shared array<long>, rare array<long>")
-     .write.parquet(path))
-    return texts.sparkSession.read.parquet(path)
+    return _written(texts.mapInArrow(outline, "node long, n_shingles long, digest binary, shared array<long>, rare array<long>"),
+                    "outlines")
 
 
 def _meetings(outlines: DataFrame) -> DataFrame:
@@ -200,11 +212,11 @@ def _meetings(outlines: DataFrame) -> DataFrame:
     """
     rows = lambda name: outlines.select(F.explode(name).alias("token"), "node", "n_shingles")
     node = F.struct("node", "n_shingles")
-    several = cut_lineage(rows("rare").groupBy("token").agg(F.count("*").alias("n"), F.min(node).alias("a"), F.max(node).alias("b"))
-                          .filter("n > 1"))
+    several = _written(rows("rare").groupBy("token").agg(F.count("*").alias("n"), F.min(node).alias("a"), F.max(node).alias("b"))
+                       .filter("n > 1"), "shared_tokens")
     two = several.filter("n = 2").select("token", F.inline(F.array("a", "b")))
     more = keep_by(rows("rare"), several.filter("n > 2").select("token"), "token", "left_semi")
-    return cut_lineage(two.unionByName(more).unionByName(rows("shared")))
+    return _written(two.unionByName(more).unionByName(rows("shared")), "meetings")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -224,19 +236,23 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     copies = cut_lineage(known.join(first, "digest").filter("node <> first").select(F.col("first").alias("one"), F.col("node").alias("two")))
     distinct = keep_by(known, copies.select(F.col("two").alias("node")).distinct(), "node", "left_anti")
     meetings = _meetings(distinct)
-    nodes = cut_lineage(meetings.select("node").distinct())
-    sets = _write_sets(keep_by(texts, nodes, "node", "left_semi"), size)
     near = f"100 * least(n, n_shingles) >= {percent} * greatest(n, n_shingles) AND node <> other"
+    # Of two similar sets, the one whose prefix ends first shares all but its remaining tokens inside both prefixes.
+    rest_of = lambda n: f"({percent} * {n} + 99) div 100 - 1"
+    enough = f"times + greatest({rest_of('n')}, {rest_of('n_shingles')}) >= {percent} * (n + n_shingles) / {100 + percent}"
+    count = lambda rows: (rows.filter(near).groupBy("node", "other", "n", "n_shingles").agg(F.count("*").alias("times"))
+                          .filter(enough))
 
-    # First every document is compared with the first one that has the token.
+    # Each token names the first document that has it.  Every document is compared with the one that most of its tokens name.
     pivots = meetings.groupBy("token").agg(F.min(F.struct("node", "n_shingles")).alias("pivot"))
     pivots = pivots.select("token", F.col("pivot.node").alias("other"), F.col("pivot.n_shingles").alias("n"))
-    tried = cut_lineage(_pairs(meetings.join(pivots, "token").filter(near)))
-    links = _verified(tried, sets, common, percent)
+    named = count(meetings.join(pivots, "token"))
+    tried = cut_lineage(_pairs(named.groupBy("node").agg(F.max_by("other", F.struct("times", -F.col("other"))).alias("other"))))
+    links = _verified(tried, texts, common, percent, size)
 
     # Then with all that have the token and are not yet known to be in its component.
     component = connected_components(links)
-    members = cut_lineage(meetings.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    members = _written(meetings.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")), "members")
     groups = members.groupBy("token", "component").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     others = groups.withColumnsRenamed({"component": "its_component", "least": "its_least", "most": "its_most"})
     across = groups.join(others, "token").filter(
@@ -244,8 +260,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     across = (across.select("token", "component", "its_component").join(members, ["token", "component"])
               .join(members.select("token", F.col("component").alias("its_component"), F.col("node").alias("other"),
                                    F.col("n_shingles").alias("n")), ["token", "its_component"]))
-    rest = cut_lineage(_pairs(across.filter(near)).join(tried, ["one", "two"], "left_anti"))
-    links = links.unionByName(_verified(rest, sets, common, percent)).unionByName(copies)
+    rest = cut_lineage(_pairs(count(across)).join(tried, ["one", "two"], "left_anti"))
+    links = links.unionByName(_verified(rest, texts, common, percent, size)).unionByName(copies)
     component = connected_components(links)
     return (outlines.select("node", "n_shingles").join(component, "node", "left")
             .select(F.col("node").alias("doc_id"), "n_shingles", F.coalesce("component", "node").alias("component_id")))
@@ -266,9 +282,7 @@ def _write_sets(texts: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"node": batch["node"].slice(start, len(part)), "tokens": pa.array(tokens, pa.binary())})
                 start += len(part)
 
-    path = work_path(texts.sparkSession, "shingle_sets")
-    texts.mapInArrow(pack, "node long, tokens binary").write.parquet(path)
-    return texts.sparkSession.read.parquet(path)
+    return _written(texts.mapInArrow(pack, "node long, tokens binary"), "shingle_sets")
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
