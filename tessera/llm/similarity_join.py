@@ -243,16 +243,26 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     count = lambda rows: (rows.filter(near).groupBy("node", "other", "n", "n_shingles").agg(F.count("*").alias("times"))
                           .filter(enough))
 
-    # Each token names the first document that has it.  Every document is compared with the one that most of its tokens name.
-    pivots = meetings.groupBy("token").agg(F.min(F.struct("node", "n_shingles")).alias("pivot"))
-    pivots = pivots.select("token", F.col("pivot.node").alias("other"), F.col("pivot.n_shingles").alias("n"))
-    named = count(meetings.join(pivots, "token"))
-    tried = cut_lineage(_pairs(named.groupBy("node").agg(F.max_by("other", F.struct("times", -F.col("other"))).alias("other"))))
-    links = _verified(tried, texts, common, percent, size)
+    # Each token names one of its documents, another one each round.  A document is compared with the one that most of
+    # its tokens name outside its component, so a large group comes together before all its pairs are looked at.
+    links = tried = None
+    members = meetings.withColumn("component", F.col("node"))
+    one = F.struct("node", "n_shingles", "component")
+    for named in (F.min(one), F.max(one), F.min_by(one, F.xxhash64("node"))):
+        pivots = members.groupBy("token").agg(named.alias("pivot"))
+        pivots = pivots.select("token", F.col("pivot.node").alias("other"), F.col("pivot.n_shingles").alias("n"),
+                               F.col("pivot.component").alias("its_component"))
+        outside = count(members.join(pivots, "token").filter("component <> its_component"))
+        pairs = _pairs(outside.groupBy("node").agg(F.max_by("other", F.struct("times", -F.col("other"))).alias("other")))
+        pairs = cut_lineage(pairs if tried is None else pairs.join(tried, ["one", "two"], "left_anti"))
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        found = _verified(pairs, texts, common, percent, size)
+        links = found if links is None else links.unionByName(found)
+        component = connected_components(links)
+        members = _written(meetings.join(component, "node", "left")
+                           .withColumn("component", F.coalesce("component", "node")), "members")
 
     # Then with all that have the token and are not yet known to be in its component.
-    component = connected_components(links)
-    members = _written(meetings.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")), "members")
     groups = members.groupBy("token", "component").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     others = groups.withColumnsRenamed({"component": "its_component", "least": "its_least", "most": "its_most"})
     across = groups.join(others, "token").filter(
