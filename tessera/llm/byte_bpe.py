@@ -26,6 +26,10 @@ from tessera.sources.tables import read_table
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text of one block; its ids are put together at once.
+BLOCK_BYTES = 1 << 23
+#: Documents decoded at a time.
+DECODED_AT_ONCE = 500
 WORD_START = re.compile(r" (?<=\S )")
 
 
@@ -71,12 +75,14 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     with open(rank_file, "rb") as file:
         ranks = file.read()
-    blocks = write_blocks(docs.select("doc_id", whole_text().alias("text"), F.lit(False).alias("mark")), split_words)
+    blocks = write_blocks(docs.select("doc_id", whole_text().alias("text"), F.lit(False).alias("mark")), split_words,
+                          BLOCK_BYTES)
     n_buckets = count_buckets(blocks)
 
     def encode(table: pa.Table) -> pa.Table:
         numbers, rows, _ = per_bucket(table)
-        encoded = _encoding(ranks).encode_ordinary_batch([word.decode() for word in numbers], num_threads=1)
+        encoder = _encoding(ranks)
+        encoded = [encoder.encode_ordinary(word.decode()) for word in numbers]
         sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
         return pa.table({"block": table["block"], "bucket": table["bucket"],
                          "sizes": pa.array([pack(sizes[row]) for row in rows], pa.binary()),
@@ -119,15 +125,19 @@ def decode(ids: Column, rank_file: str) -> Column:
     def join_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         by_id = {rank: token for token, rank in read_ranks(ranks).items()}
         table = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
-        for lists in batches:
-            tokens = table.take(lists.flatten())
-            # The tokens' bytes lie one after the other, so a text is a run of them.
-            reached = np.concatenate(([0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False), dtype=np.int64)))
-            n_ids = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            ends = reached[np.cumsum(n_ids, dtype=np.int64)]
-            data = b"".join(tokens.to_pylist())
-            texts = [data[start:end] for start, end in zip([0, *ends.tolist()], ends.tolist())]
-            yield pa.array(texts, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        for batch in batches:
+            texts = []
+            for first in range(0, len(batch), DECODED_AT_ONCE):
+                lists = batch.slice(first, DECODED_AT_ONCE)
+                tokens = table.take(lists.flatten())
+                # The tokens' bytes lie one after the other, so a text is a run of them.
+                ends = np.frombuffer(tokens.buffers()[1], np.int64, len(tokens) + 1)
+                data = memoryview(tokens.buffers()[2] or b"")
+                n_ids = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+                upto = ends[np.concatenate(([0], np.cumsum(n_ids, dtype=np.int64)))].tolist()
+                texts += [None if gone else bytes(data[start:end])
+                          for start, end, gone in zip(upto, upto[1:], lists.is_null().to_pylist())]
+            yield pa.array(texts, pa.binary())
 
     return join_bytes(ids)
 
