@@ -20,14 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text_batches import whole_text
-from tessera.llm.word_blocks import (count_buckets, deal_words, pack, per_bucket, restore_order, unpack,
-                                     write_blocks)
+from tessera.llm.word_blocks import deal_words, make_blocks, pack, per_bucket, restore_order, unpack
 from tessera.sources.tables import read_table
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text of one block; its ids are put together at once.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 12 << 20
+#: Text whose words one bucket gets, on average.
+BUCKET_BYTES = 16 << 20
 #: Documents decoded at a time.
 DECODED_AT_ONCE = 500
 WORD_START = re.compile(r" (?<=\S )")
@@ -67,17 +68,41 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return np.array(sizes, np.int32), codes, pa.array(list(numbers), pa.large_string())
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
+def token_bytes(ids: pa.ListArray, table: pa.LargeBinaryArray) -> pa.Array:
+    """Each text's bytes from its token ids and the table of token bytes."""
+    texts: list[bytes | None] = []
+    for first in range(0, len(ids), DECODED_AT_ONCE):
+        lists = ids.slice(first, DECODED_AT_ONCE)
+        tokens = table.take(lists.flatten())
+        # The tokens' bytes lie one after the other, so a text is a run of them.
+        ends = np.frombuffer(tokens.buffers()[1], np.int64, len(tokens) + 1)
+        data = memoryview(tokens.buffers()[2] or b"")
+        n_ids = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        upto = ends[np.concatenate(([0], np.cumsum(n_ids, dtype=np.int64)))].tolist()
+        texts += [None if gone else bytes(data[start:end])
+                  for start, end, gone in zip(upto, upto[1:], lists.is_null().to_pylist())]
+    return pa.array(texts, pa.binary())
+
+
+@functools.lru_cache(maxsize=2)
+def _token_table(ranks: bytes) -> pa.LargeBinaryArray:
+    by_id = {rank: token for token, rank in read_ranks(ranks).items()}
+    return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
+
+
+def encode_documents(docs: DataFrame, rank_file: str, decoded: bool = False) -> DataFrame:
     """doc_id and token ids of every whole text, as the tiktoken library gives them without special tokens.
 
-    ``rank_file`` is read once and its content sent with the functions.  One row per input row; a null or empty text
+    ``rank_file`` is read once and its content sent with the functions.  With ``decoded`` the ids are also decoded again in
+    place, as ``decode`` does for ids from elsewhere.  One row per input row; a null or empty text
     has no ids.
     """
     with open(rank_file, "rb") as file:
         ranks = file.read()
-    blocks = write_blocks(docs.select("doc_id", whole_text().alias("text"), F.lit(False).alias("mark")), split_words,
-                          BLOCK_BYTES)
-    n_buckets = count_buckets(blocks)
+    texts = docs.select("doc_id", whole_text().alias("text"), F.lit(False).alias("mark"))
+    # Both uses of the blocks read this one shuffle, so they see the same blocks and texts are split once.
+    blocks = make_blocks(texts, split_words, BLOCK_BYTES).repartition("block")
+    n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def encode(table: pa.Table) -> pa.Table:
         numbers, rows, _ = per_bucket(table)
@@ -95,7 +120,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         sizes, ids = joined("sizes"), joined("ids")
         starts = np.cumsum(sizes, dtype=np.int64) - sizes
         parts = []
-        for block in blocks.to_pylist():
+        for block in blocks.drop_columns(["words", "marked"]).to_pylist():
             codes = restore_order(block, n_buckets)[unpack(block["codes"], np.int32)]
             ends = np.cumsum(block["n_words"])
             # A run of documents at a time keeps the index arrays small.
@@ -108,12 +133,15 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
                 offsets = np.concatenate(([0], reached[upto - before - 1]))
                 parts.append(pa.table({"doc_id": pa.array(block["doc_ids"][first:first + 500], pa.int64()),
                                        "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[index]))}))
-        return pa.concat_tables(parts)
+        result = pa.concat_tables(parts).combine_chunks()
+        if decoded:
+            result = result.append_column("decoded", token_bytes(result["ids"].combine_chunks(), _token_table(ranks)))
+        return result
 
     encoded = (deal_words(blocks, n_buckets).groupBy("bucket")
                .applyInArrow(encode, "block long, bucket long, sizes binary, ids binary"))
-    texts = blocks.select("block", "doc_ids", "n_words", "codes", "places")
-    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(reassemble, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + ", decoded binary" * decoded
+    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(reassemble, schema)
 
 
 def decode(ids: Column, rank_file: str) -> Column:
@@ -123,28 +151,15 @@ def decode(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def join_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_id = {rank: token for token, rank in read_ranks(ranks).items()}
-        table = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
         for batch in batches:
-            texts = []
-            for first in range(0, len(batch), DECODED_AT_ONCE):
-                lists = batch.slice(first, DECODED_AT_ONCE)
-                tokens = table.take(lists.flatten())
-                # The tokens' bytes lie one after the other, so a text is a run of them.
-                ends = np.frombuffer(tokens.buffers()[1], np.int64, len(tokens) + 1)
-                data = memoryview(tokens.buffers()[2] or b"")
-                n_ids = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-                upto = ends[np.concatenate(([0], np.cumsum(n_ids, dtype=np.int64)))].tolist()
-                texts += [None if gone else bytes(data[start:end])
-                          for start, end, gone in zip(upto, upto[1:], lists.is_null().to_pylist())]
-            yield pa.array(texts, pa.binary())
+            yield token_bytes(batch, _token_table(ranks))
 
     return join_bytes(ids)
 
 
 def encoding_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Number of tokens and digests of ids and of decoded bytes for every document; one row per input row."""
-    encoded = encode_documents(docs, rank_file).withColumn("decoded", decode(F.col("ids"), rank_file))
+    encoded = encode_documents(docs, rank_file, decoded=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -132,7 +132,7 @@ def score_documents(docs: DataFrame, model_file: str) -> DataFrame:
     blocks = write_blocks(docs.select("doc_id", whole_text().alias("text"),
                                       F.coalesce("training", F.lit(False)).alias("mark")), _split)
     n_buckets = count_buckets(blocks)
-    words = deal_words(blocks, n_buckets)
+    words = deal_words(blocks.select("block", "places", "words", "marked"), n_buckets)
 
     def fit(table: pa.Table) -> pa.Table:
         numbers, _, totals = per_bucket(table)

@@ -54,6 +54,12 @@ class Subsequences:
             found.append((word[here], key, np.full(len(here), weight)))
         self.owner, self.hashes, self.weights = (np.concatenate(x) for x in zip(*found))
 
+    def in_order(self) -> Subsequences:
+        """Those of a word next to each other."""
+        order = np.argsort(self.owner, kind="stable")
+        self.owner, self.hashes, self.weights = self.owner[order], self.hashes[order], self.weights[order]
+        return self
+
     def merged(self) -> Subsequences:
         """Equal subsequences of a word added up."""
         order = np.lexsort((self.hashes, self.owner))
@@ -106,8 +112,8 @@ class Landmarks:
         for table in (self.most, self.most_of_group):
             bound = self._sums(seqs, len(near), table).max(axis=1)
             near = near[bound >= LEAST_SIMILARITY - 1e-6]
-            seqs = Subsequences(words.take(pa.array(near))).merged()
-        values = self._sums(seqs, len(near), self.table)
+            seqs = Subsequences(words.take(pa.array(near))).in_order()
+        values = self._sums(seqs.merged(), len(near), self.table)
         return near, np.where(values >= LEAST_SIMILARITY, values, 0) ** POWER
 
     def sentences(self, texts: pa.Array) -> np.ndarray:
@@ -195,7 +201,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_sentences: int = 20_0
     lead = ((F.col("toxic") / n_toxic - F.col("clean") / n_clean)
             / F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean) + 1e-12))
     telling = (F.col("toxic") > 1) & (F.col("toxic") / n_toxic > LEAST_RATIO * F.col("clean") / n_clean)
-    landmarks = _unlike([r.word for r in words.filter(telling).orderBy(lead.desc(), "word").limit(10 * n_landmarks).collect()],
+    landmarks = _unlike([r.word for r in words.filter(telling).orderBy(lead.desc(), "word").limit(3 * n_landmarks).collect()],
                         n_landmarks)
     if not landmarks:
         return ToxicityModel([], np.zeros(0), -10.0)

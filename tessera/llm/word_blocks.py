@@ -55,11 +55,11 @@ def unpack_words(data: bytes) -> list[bytes]:
     return [text[start:end] for start, end in zip([0, *ends], ends)]
 
 
-def write_blocks(docs: DataFrame, split: Split, block_bytes: int = 1 << 25) -> DataFrame:
-    """Write documents (doc_id, text, mark) as blocks of up to ``block_bytes`` of text to the shared folder.
+def make_blocks(docs: DataFrame, split: Split, block_bytes: int = 1 << 25) -> DataFrame:
+    """Documents (doc_id, text, mark) as blocks of up to ``block_bytes`` of text.
 
-    The written table fixes which documents form a block, however often a stage is run again.  ``marked`` counts
-    each dictionary word in the documents whose mark is true.
+    ``marked`` counts each dictionary word in the documents whose mark is true.  Which documents form a block depends
+    on the input's partitions, so steps that must agree on the blocks read them from one shuffle or one written table.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +80,13 @@ def write_blocks(docs: DataFrame, split: Split, block_bytes: int = 1 << 25) -> D
                     "words": pack_words(words), "marked": pack(counts), "n_entries": len(words)}], _arrow(BLOCKS))
                 number += 1
 
+    return docs.select("doc_id", "text", "mark").mapInArrow(blocks, BLOCKS)
+
+
+def write_blocks(docs: DataFrame, split: Split) -> DataFrame:
+    """Blocks written to the shared folder, for use in several jobs."""
     path = work_path(docs.sparkSession, "word_blocks")
-    docs.select("doc_id", "text", "mark").mapInArrow(blocks, BLOCKS).write.parquet(path)
+    make_blocks(docs, split).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -104,7 +109,7 @@ def deal_words(blocks: DataFrame, n_buckets: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in batch.select(["block", "places", "words", "marked"]).to_pylist():
                 buckets = _buckets_of(unpack(row["places"], np.uint16), n_buckets)
                 words, marked = unpack_words(row["words"]), unpack(row["marked"], np.int32)
                 order = np.argsort(buckets, kind="stable")
@@ -114,8 +119,7 @@ def deal_words(blocks: DataFrame, n_buckets: int) -> DataFrame:
                         "bucket": [int(buckets[own[0]])], "block": [row["block"]],
                         "words": [pack_words([words[i] for i in own.tolist()])], "marked": [pack(marked[own])]})
 
-    return (blocks.select("block", "places", "words", "marked")
-            .mapInArrow(deal, "bucket long, block long, words binary, marked binary"))
+    return blocks.mapInArrow(deal, "bucket long, block long, words binary, marked binary")
 
 
 def per_bucket(table: pa.Table) -> tuple[dict[bytes, int], list[np.ndarray], np.ndarray]:
