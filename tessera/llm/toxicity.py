@@ -23,7 +23,7 @@ from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 #: A subsequence spans this many characters at most; each skipped character multiplies its weight by DECAY.
-SPAN, DECAY = 6, 0.7
+SPAN, DECAY = 5, 0.7
 #: Word similarities below this count as none; others are raised to this power before they are added up.
 LEAST_SIMILARITY, POWER = 0.55, 4
 WORDS_AT_ONCE = 16_000
