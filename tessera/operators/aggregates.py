@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.quantiles import exact_quantiles
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -87,9 +89,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         exprs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
         ]
     agg = df.agg(*exprs)
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -97,9 +99,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.col(f"m{i}").alias("mean"),
             F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("std"),
             F.col(f"lo{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"),
-            F.col(f"q{i}")[1].alias("q50"),
-            F.col(f"q{i}")[2].alias("q75"),
+            *[F.lit(q).cast("double").alias(name) for q, name in zip(quartiles[c], ("q25", "q50", "q75"))],
             F.col(f"hi{i}").alias("max"),
         )
         for i, c in enumerate(columns)

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.quantiles import exact_quantiles
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -134,9 +136,9 @@ def auto_bin_count(df: DataFrame, column: str) -> DataFrame:
     x = _q(column)
     st = df.where(x.isNotNull()).agg(
         F.count(x).alias("n"), F.min(x).cast("double").alias("a"), F.max(x).cast("double").alias("b"),
-        F.percentile(x, [0.25, 0.75]).alias("q"),
     )
-    iqr = F.col("q")[1] - F.col("q")[0]
+    q1, q3 = exact_quantiles(df, [column], [0.25, 0.75])[column]
+    iqr = F.lit(None if q1 is None else q3 - q1).cast("double")
     sturges = F.ceil(F.log2(F.col("n").cast("double"))) + 1
     fd = F.when(iqr > 0, F.ceil((F.col("b") - F.col("a")) / (2 * iqr * F.pow(F.col("n").cast("double"), -1.0 / 3))))
     k = F.greatest(sturges, F.coalesce(fd, sturges)).cast("int")

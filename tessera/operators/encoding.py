@@ -46,12 +46,6 @@ def code_dictionary(df: DataFrame, column: str, null_text: str | None = None) ->
     return dense_codes(values, [], "__value", "__code")
 
 
-# Dictionaries up to this many entries in total are applied as literal maps inside the
-# projection (no join); larger ones are joined back, letting adaptive execution choose
-# between a broadcast and a shuffle join from the measured size.
-MAX_LITERAL_CODES = 20_000
-
-
 def fit_code_dictionaries(df: DataFrame, columns: Sequence[str], null_text: str | None = None) -> DataFrame:
     """(column, value, code) for all columns at once: one pass, numbered in parallel (see ``dense_codes``)."""
     def v(c):
@@ -79,26 +73,8 @@ def label_encode(
     if not columns:
         return df
     if dictionaries is None:
-        fitted = fit_code_dictionaries(df, columns, null_text)
-        entries = fitted.limit(MAX_LITERAL_CODES + 1).collect()
-        if len(entries) <= MAX_LITERAL_CODES:
-            maps: dict[str, list] = {c: [] for c in columns}
-            for r in entries:
-                maps[r["column"]] += [F.lit(r["value"]), F.lit(r["code"])]
-            out = []
-            for c in df.columns:
-                if c in maps:
-                    key = F.col(f"`{c}`") if null_text is None else F.coalesce(F.col(f"`{c}`"), F.lit(null_text))
-                    code = F.element_at(F.create_map(*maps[c]), key.cast("string")) if maps[c] else F.lit(None)
-                    out.append(code.cast("int").alias(c if suffix is None else f"{c}{suffix}"))
-                    if suffix is not None:
-                        out.insert(len(out) - 1, F.col(f"`{c}`"))
-                else:
-                    out.append(F.col(f"`{c}`"))
-            result = df.select(*out)
-            if suffix is None:
-                return result
-            return result.select(*df.columns, *[f"{c}{suffix}" for c in columns])
+        # One row per distinct value; adaptive execution broadcasts a column's share when it is measured small.
+        fitted = cut_lineage(fit_code_dictionaries(df, columns, null_text))
         dictionaries = {c: fitted.where(F.col("column") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code"))
                         for c in columns}
     out = df

@@ -13,6 +13,7 @@ from tessera.operators.aggregates import group_mean_stderr, table_profile
 from tessera.operators.columns import columns_of_type
 from tessera.operators.encoding import label_encode
 from tessera.sources.tables import read_table
+from tessera.operators.quantiles import exact_quantiles
 
 FACTORS = ["attendance", "hours_studied", "previous_scores"]
 TARGET = "exam_score"
@@ -49,7 +50,7 @@ def score_model(df: DataFrame, seed: int = 42) -> DataFrame:
     scaled = cleaning.standard_scale(split, features, moments).withColumn("label", F.col(TARGET).cast("double"))
     model = learners.fit(scaled.where(F.col("split") == "train"), features, learners.forest_regressor(seed=seed))
     pred = learners.predictions(model, scaled.where(F.col("split") == "test"))
-    median = df.select(F.percentile(TARGET, 0.5)).scalar()
+    median = F.lit(exact_quantiles(df, [TARGET], [0.5])[TARGET][0])
     classes = pred.select((F.col("label") >= median).cast("int").alias("label"),
                           (F.col("prediction") >= median).cast("int").alias("prediction"))
     reg = regression_metrics(pred).select("test_rows", "mae", "mse", "r2").first()

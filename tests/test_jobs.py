@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import time
 import random
 import tempfile
 
@@ -127,6 +128,33 @@ def test_stream_load_survives_restart(spark):
     assert result.exceptAll(want).count() == 0 and want.exceptAll(result).count() == 0
 
 
+def late_feed(spark, path):
+    """Made-up bookings in a folder table with one file per arrival day, some of them on time by minutes only."""
+    rows = [("b1", "2024-07-01 10:30:00", "2024-07-01 10:31:00"), ("b2", "2024-07-01 10:40:00", "2024-07-02 10:59:00"),
+            ("b3", "2024-07-01 10:50:00", "2024-07-02 11:00:00"), ("b4", "2024-07-05 09:00:00", "2024-07-05 09:01:00"),
+            ("b5", "2024-07-09 09:00:00", "2024-07-09 09:01:00")]
+    for booking, booked, loaded in rows:
+        values = {"booking_id": booking, "booking_status": "Success", "vehicle_type": " Mini", "booking_value": 10.0}
+        row = spark.range(1).select(*[
+            (F.to_timestamp(F.lit(booked + " UTC"), "yyyy-MM-dd HH:mm:ss z") if f.name == "booking_ts" else
+             F.to_timestamp(F.lit(loaded + " UTC"), "yyyy-MM-dd HH:mm:ss z") if f.name == "loaded_at" else
+             F.lit(values.get(f.name)).cast(f.dataType)).alias(f.name) for f in BOOKINGS])
+        row.write.mode("append").parquet(path)
+        time.sleep(0.05)
+    return path
+
+
+def test_streams_read_folder_tables_and_emit_by_themselves(spark):
+    root = fresh("late")
+    path = late_feed(spark, f"{root}/bookings.parquet")
+    out = fresh("late-out")
+    stream = streams.hourly_demand(streams.read_feed_stream(spark, path, files_per_batch=1))
+    streams.drain_to_table(stream, out + "/table", out + "/checkpoint")
+    emitted = spark.read.schema(stream.schema).parquet(out + "/table").where("requests > 1").collect()
+    assert [(r.vehicle_type, r.requests, r.successes) for r in emitted] == [("Mini", 2, 2)]
+    assert streams.run_ride_bookings_stream_load(spark, root).count() == 5
+
+
 def test_split_is_reproducible_and_near_fraction(spark):
     df = spark.range(20000).withColumnRenamed("id", "k")
     s1 = assign_split(df, ["k"], 0.2, seed=3)
@@ -138,7 +166,7 @@ def test_split_is_reproducible_and_near_fraction(spark):
     for y in (0, 1):
         part = strat.where(F.col("y") == y)
         n = part.count()
-        assert abs(part.where(F.col("split") == "test").count() / n - 0.3) < 3 * math.sqrt(0.21 / n) + 1 / n
+        assert abs(part.where(F.col("split") == "test").count() - 0.3 * n) <= 1
 
 
 def test_ingest_counts_reconcile(spark):

@@ -235,3 +235,14 @@ def test_keep_one_per_key_on_a_hot_key(spark):
     assert out == {"k": "v1999", "j": "only"}
     first = {r.key: r.val for r in cleaning.keep_one_per_key(df, "key", "ver", keep="first").collect()}
     assert first["k"] == "v0"
+
+
+def test_exact_quantiles_and_modes(spark):
+    from tessera.operators.quantiles import exact_modes, exact_quantiles
+
+    rows = [(1, 2.0, "b"), (2, 2.0, "a"), (3, 5.0, "a"), (4, 9.0, "b"), (None, None, None)]
+    df = spark.createDataFrame(rows, "i long, x double, s string").withColumn("none", F.lit(None).cast("double"))
+    got = exact_quantiles(df, ["i", "x", "none"], [0.0, 0.25, 0.5, 1.0])
+    want = df.select(*[F.percentile(c, [0.0, 0.25, 0.5, 1.0]).alias(c) for c in ("i", "x")]).first()
+    assert got == {"i": want.i, "x": want.x, "none": [None] * 4}
+    assert exact_modes(df, ["i", "x", "s", "none"]) == {"i": 1, "x": 2.0, "s": "a", "none": None}
