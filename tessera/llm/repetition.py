@@ -98,7 +98,7 @@ def text_stats(texts: pa.Array, min_repeat: int) -> pa.Table:
     })
 
 
-def repetition_stats(text: Column, min_repeat: int = 10, slice_bytes: int = 1 << 22) -> Column:
+def repetition_stats(text: Column, min_repeat: int = 10, slice_bytes: int = 1 << 21) -> Column:
     """Struct of word count, repeated lines, words in repeated 3-word windows, words covered by repeated
     runs of ``min_repeat`` words or more, and the longest repeated run.  Null and empty texts give zeros."""
 

@@ -187,7 +187,7 @@ def _outlines(texts: DataFrame, common: np.ndarray, percent: int, size: int) ->
         orders = TokenOrders(listed.value)
         for batch in batches:
             start = 0
-            for part in slices(batch["text"], 1 << 24):
+            for part in slices(batch["text"], 1 << 22):
                 sets = shingle_sets(part, size)
                 shared, rare = [], []
                 for tokens in sets:
@@ -287,7 +287,7 @@ def _write_sets(texts: DataFrame, size: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for part in slices(batch["text"], 1 << 24):
+            for part in slices(batch["text"], 1 << 22):
                 tokens = [tokens.tobytes() for tokens in shingle_sets(part, size)]
                 yield pa.RecordBatch.from_pydict({"node": batch["node"].slice(start, len(part)), "tokens": pa.array(tokens, pa.binary())})
                 start += len(part)

@@ -26,7 +26,7 @@ from tessera.sources.tables import read_table
 SPAN, DECAY = 5, 0.7
 #: Word similarities below this count as none; others are raised to this power before they are added up.
 LEAST_SIMILARITY, POWER = 0.55, 4
-WORDS_AT_ONCE = 16_000
+WORDS_AT_ONCE = 8_000
 #: A landmark is this many times as common in toxic sentences as in others.
 LEAST_RATIO = 3
 STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
@@ -140,7 +140,7 @@ class Landmarks:
 
 
 def _sentence_column(text: Column, landmarks: list[str], weights: np.ndarray | None = None, offset: float = 0.0,
-                     slice_bytes: int = 1 << 24) -> Column:
+                     slice_bytes: int = 3 << 21) -> Column:
     """Features of each text, or with ``weights`` its probability: a logistic function of the weighted kernel values."""
 
     @F.arrow_udf("array<float>" if weights is None else "double")
