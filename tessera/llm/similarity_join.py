@@ -26,7 +26,7 @@ from tessera.sources.tables import read_table
 #: Multipliers of the token orders; each order ranks a shingle by its hash times the multiplier.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Shingles found this often in one block of texts are reported as common; so many of the most common are listed.
-COMMON_IN_BLOCK, MAX_COMMON = 4, 200_000
+COMMON_IN_BLOCK, MAX_COMMON = 3, 200_000
 #: Lists of document ids up to this length are broadcast to filter documents; longer ones are joined by shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -102,7 +102,7 @@ def _common_tokens(texts: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], 1 << 24):
+            for part in slices(batch["text"], 1 << 22):
                 tokens, n = np.unique(np.concatenate(shingle_sets(part, size)), return_counts=True)
                 often = n >= COMMON_IN_BLOCK
                 yield pa.RecordBatch.from_pydict({"token": _signed(tokens[often]), "n": n[often].astype(np.int64)})

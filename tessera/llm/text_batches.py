@@ -38,6 +38,8 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
+        # A worker process serves many tasks; memory that it no longer uses goes back.
+        pa.default_memory_pool().release_unused()
 
 
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
