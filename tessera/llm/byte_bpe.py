@@ -26,7 +26,7 @@ from tessera.sources.tables import read_table
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text of one block; its ids are put together at once.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 #: Text whose words one bucket gets, on average.
 BUCKET_BYTES = 16 << 20
 #: Documents decoded at a time.
