@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text_batches import slices, whole_text, word_codes
@@ -71,7 +71,7 @@ class TokenOrders:
         self.common, self.last = common[places], places.astype(np.uint64) | np.uint64(1 << 63)
 
     def prefix(self, tokens: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that a similar set must share one of, and which of them are listed as common."""
+        """The tokens that a similar set must share one of, in order, and which of them are listed as common."""
         n = len(tokens)
         if not n:
             return tokens, np.zeros(0, bool)
@@ -82,6 +82,7 @@ class TokenOrders:
             rank = np.where(listed, self.last[places], rank)
         length = n - -(-percent * n // 100) + 1
         first = np.argpartition(rank, length - 1)[:length]
+        first = first[np.argsort(rank[first])]
         return tokens[first], listed[first]
 
 
@@ -204,19 +205,27 @@ def _outlines(texts: DataFrame, common: np.ndarray, percent: int, size: int) ->
                     "outlines")
 
 
-def _meetings(outlines: DataFrame) -> DataFrame:
-    """Rows of (token, node, n_shingles) for the prefix tokens that two nodes or more have.
+def _meetings(outlines: DataFrame, percent: int) -> DataFrame:
+    """Rows of (token, node, n_shingles, reach) for the prefix tokens that two nodes or more have.
 
+    Two similar sets of n and m tokens share percent * (n + m) / (100 + percent) of them or more, so as many stand at or
+    after the first one shared.  ``reach`` is the largest m for which this token can be the first.
     Listed tokens are known to be shared, so only the others are counted.  Of a token that two nodes have, the count
     gives both; for the few with more, the rows are looked up again.
     """
-    rows = lambda name: outlines.select(F.explode(name).alias("token"), "node", "n_shingles")
-    node = F.struct("node", "n_shingles")
-    several = _written(rows("rare").groupBy("token").agg(F.count("*").alias("n"), F.min(node).alias("a"), F.max(node).alias("b"))
+    def rows(name: str, before: Column) -> DataFrame:
+        placed = outlines.select(F.posexplode(name).alias("place", "token"), "node", "n_shingles", before.alias("before"))
+        reach = F.expr(f"(n_shingles - before - place) * {100 + percent} div {percent} - n_shingles")
+        return placed.select("token", "node", "n_shingles", reach.alias("reach"))
+
+    # Common tokens come last in the order.
+    rare, shared = rows("rare", F.lit(0)), rows("shared", F.size("rare"))
+    node = F.struct("node", "n_shingles", "reach")
+    several = _written(rare.groupBy("token").agg(F.count("*").alias("n"), F.min(node).alias("a"), F.max(node).alias("b"))
                        .filter("n > 1"), "shared_tokens")
     two = several.filter("n = 2").select("token", F.inline(F.array("a", "b")))
-    more = keep_by(rows("rare"), several.filter("n > 2").select("token"), "token", "left_semi")
-    return _written(two.unionByName(more).unionByName(rows("shared")), "meetings")
+    more = keep_by(rare, several.filter("n > 2").select("token"), "token", "left_semi")
+    return _written(two.unionByName(more).unionByName(shared), "meetings")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -235,7 +244,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     first = known.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
     copies = cut_lineage(known.join(first, "digest").filter("node <> first").select(F.col("first").alias("one"), F.col("node").alias("two")))
     distinct = keep_by(known, copies.select(F.col("two").alias("node")).distinct(), "node", "left_anti")
-    meetings = _meetings(distinct)
+    meetings = _meetings(distinct, percent)
     near = f"100 * least(n, n_shingles) >= {percent} * greatest(n, n_shingles) AND node <> other"
     # Of two similar sets, the one whose prefix ends first shares all but its remaining tokens inside both prefixes.
     rest_of = lambda n: f"({percent} * {n} + 99) div 100 - 1"
@@ -262,15 +271,25 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
         members = _written(meetings.join(component, "node", "left")
                            .withColumn("component", F.coalesce("component", "node")), "members")
 
-    # Then with all that have the token and are not yet known to be in its component.
-    groups = members.groupBy("token", "component").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    others = groups.withColumnsRenamed({"component": "its_component", "least": "its_least", "most": "its_most"})
+    # Then with all that have the token as the first one shared and are not yet known to be in its component.
+    groups = members.groupBy("token", "component").agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.max("reach").alias("furthest"))
+    others = groups.withColumnsRenamed({"component": "its_component", "least": "its_least", "most": "its_most",
+                                        "furthest": "its_furthest"})
     across = groups.join(others, "token").filter(
-        f"component < its_component AND 100 * most >= {percent} * its_least AND 100 * its_most >= {percent} * least")
-    across = (across.select("token", "component", "its_component").join(members, ["token", "component"])
+        f"component < its_component AND 100 * most >= {percent} * its_least AND 100 * its_most >= {percent} * least "
+        "AND its_least <= furthest AND least <= its_furthest")
+    across = (across.select("token", "component", "its_component", "its_least", "its_furthest")
+              .join(members, ["token", "component"]).filter("its_least <= reach AND n_shingles <= its_furthest")
               .join(members.select("token", F.col("component").alias("its_component"), F.col("node").alias("other"),
-                                   F.col("n_shingles").alias("n")), ["token", "its_component"]))
-    rest = cut_lineage(_pairs(count(across)).join(tried, ["one", "two"], "left_anti"))
+                                   F.col("n_shingles").alias("n"), F.col("reach").alias("its_reach")), ["token", "its_component"])
+              .filter("n <= reach AND n_shingles <= its_reach"))
+    rest = cut_lineage(_pairs(across.filter(near)).join(tried, ["one", "two"], "left_anti"))
+    prefixes = distinct.select("node", "n_shingles", F.concat("rare", "shared").alias("prefix"))
+    rest = cut_lineage(rest.join(prefixes.withColumnsRenamed({"node": "one"}), "one")
+                       .join(prefixes.withColumnsRenamed({"node": "two", "n_shingles": "n", "prefix": "its_prefix"}), "two")
+                       .withColumn("times", F.size(F.array_intersect("prefix", "its_prefix"))).filter(enough)
+                       .select("one", "two").distinct())
     links = links.unionByName(_verified(rest, texts, common, percent, size)).unionByName(copies)
     component = connected_components(links)
     return (outlines.select("node", "n_shingles").join(component, "node", "left")
