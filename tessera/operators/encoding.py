@@ -1,9 +1,11 @@
-"""Category encodings: sorted label codes and drop-first indicator columns."""
+"""Category encodings: sorted label codes and drop-first indicators."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,38 +93,31 @@ def label_encode(
     return out.select(*df.columns, *[f"{c}{suffix}" for c in columns])
 
 
-# Indicator columns are one per level, so a column with more levels than this is not a
-# category and is refused rather than widening every row.
-MAX_INDICATOR_LEVELS = 1_000
+def fit_indicators(df: DataFrame, columns: Sequence[str]) -> tuple[PipelineModel, dict[str, list[str]]]:
+    """Fit 0/1 indicators for all levels of each text column but the first sorted one.
 
-
-def sorted_levels(df: DataFrame, column: str) -> list:
-    """Sorted distinct non-null values (a bounded category list) for indicator encoding."""
-    levels = df.select(_q(column).alias("v")).where(F.col("v").isNotNull()).distinct()
-    rows = levels.orderBy("v").limit(MAX_INDICATOR_LEVELS + 1).collect()
-    if len(rows) > MAX_INDICATOR_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_INDICATOR_LEVELS} levels; it cannot be indicator-encoded")
-    return [r[0] for r in rows]
-
-
-def one_hot_drop_first(
-    df: DataFrame, columns: Sequence[str], levels: dict[str, list] | None = None, keep_source: bool = False
-) -> tuple[DataFrame, list[str]]:
-    """Add ``<col>_<level>`` 0/1 indicators for all levels but the first sorted one.
-
-    Null (and an unseen level) is all zeros.  Returns the frame and the indicator names.
+    Returns a model that adds them as one sparse vector per column (see ``indicator_vectors``), so a column may have
+    any number of levels, and the sorted levels.  Null (and a level unseen in ``df``) is all zeros.
     """
-    levels = dict(levels or {})
-    names: list[str] = []
-    exprs = []
-    for c in columns:
-        lv = levels.get(c)
-        if lv is None:
-            lv = sorted_levels(df, c)
-            levels[c] = lv
-        for level in lv[1:]:
-            name = f"{c}_{level}"
-            names.append(name)
-            exprs.append(F.coalesce((_q(c) == F.lit(level)).cast("int"), F.lit(0)).alias(name))
-    out = df.select("*", *exprs)
-    return (out if keep_source else out.drop(*columns)), names
+    columns = list(columns)
+    found = StringIndexer(inputCols=columns, outputCols=[f"{c}_code" for c in columns], stringOrderType="alphabetAsc",
+                          handleInvalid="keep").fit(df)
+    levels = {c: list(labels) for c, labels in zip(columns, found.labelsArray)}
+    coded = [c for c in columns if len(levels[c]) > 1]
+    if not coded:
+        return PipelineModel([]), levels
+    # The first level is left out of the labels, so it shares the last code with null and unseen ones, which the encoder drops.
+    codes = PipelineModel([StringIndexerModel.from_labels(levels[c][1:], inputCol=c, outputCol=f"{c}_code", handleInvalid="keep")
+                           for c in coded])
+    encoder = OneHotEncoder(inputCols=[f"{c}_code" for c in coded], outputCols=indicator_vectors(levels))
+    return PipelineModel([*codes.stages, encoder.fit(codes.transform(df))]), levels
+
+
+def indicator_vectors(levels: dict[str, list[str]]) -> list[str]:
+    """Names of the indicator vectors; a column with one level has none."""
+    return [f"{c}_indicators" for c, known in levels.items() if len(known) > 1]
+
+
+def indicator_names(levels: dict[str, list[str]]) -> list[str]:
+    """``<column>_<level>`` for each place of the indicator vectors, in order."""
+    return [f"{c}_{level}" for c, known in levels.items() for level in known[1:]]

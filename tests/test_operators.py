@@ -13,7 +13,7 @@ from tessera.operators import cleaning
 from tessera.operators.aggregates import describe_numeric, modes_with_ties, table_profile
 from tessera.operators.binning import cut_bins, histogram
 from tessera.operators.columns import normalize_columns, normalize_name
-from tessera.operators.encoding import label_encode, one_hot_drop_first
+from tessera.operators.encoding import fit_indicators, indicator_names, indicator_vectors, label_encode
 from tessera.operators.stats import correlation_long, pooled_ttest
 from tessera.operators.windows import gaussian_smooth, gaussian_weights
 from tessera.plans.policies import BMI_EDGES, BMI_LABELS
@@ -83,12 +83,24 @@ def test_label_codes_with_null_as_text(spark):
     assert xs(label_encode(df, ["x"])) == [1, None, 0, 2]
 
 
-def test_one_hot_drops_first_level(spark):
+def test_indicators_drop_first_level(spark):
     df = one_col(spark, ["b", "a", None, "c"], "string")
-    out, names = one_hot_drop_first(df, ["x"])
-    assert names == ["x_b", "x_c"]
-    rows = out.orderBy("id").collect()
-    assert [(r.x_b, r.x_c) for r in rows] == [(1, 0), (0, 0), (0, 0), (0, 1)]
+    model, levels = fit_indicators(df, ["x"])
+    assert indicator_names(levels) == ["x_b", "x_c"] and indicator_vectors(levels) == ["x_indicators"]
+    rows = model.transform(df).orderBy("id").collect()
+    assert [tuple(r.x_indicators.toArray()) for r in rows] == [(1, 0), (0, 0), (0, 0), (0, 1)]
+    unseen = model.transform(one_col(spark, ["d", "c"], "string")).orderBy("id").collect()
+    assert [tuple(r.x_indicators.toArray()) for r in unseen] == [(0, 0), (0, 1)]
+
+
+def test_indicators_of_many_levels_of_two_and_of_one(spark):
+    df = spark.range(3000).selectExpr("id", "format_string('%05d', id) AS x", "IF(id % 2 = 0, 'even', 'odd') AS w", "'same' AS y",
+                                      "CAST(NULL AS STRING) AS z")
+    model, levels = fit_indicators(df, ["x", "w", "y", "z"])
+    assert indicator_vectors(levels) == ["x_indicators", "w_indicators"] and len(indicator_names(levels)) == 3000
+    last = model.transform(df).where("id = 2999").first()
+    assert last.x_indicators.size == 2999 and last.x_indicators.indices.tolist() == [2998]
+    assert last.w_indicators.toArray().tolist() == [1]
 
 
 def test_date_parsing_day_month_year(spark):
