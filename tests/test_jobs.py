@@ -176,3 +176,11 @@ def test_ingest_counts_reconcile(spark):
     assert table.where(F.col("booking_status") == "success").count() == 0
     quarantine = spark.read.parquet(table.inputFiles()[0].rsplit("/accepted/", 1)[0] + "/quarantine")
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+
+
+def test_rides_load_from_the_export_without_a_database(spark):
+    root = data_dir("sf0.001")
+    df, used = rides_etl.load_rides(spark, None, root + "/bookings.parquet")
+    assert used == "file" and {"booking_date", "v_tat", "c_tat"} <= set(df.columns)
+    total = [F.count("*"), F.sum("v_tat"), F.sum("c_tat")]
+    assert df.agg(*total).first() == read_table(spark, root, "bookings").agg(*total).first()
