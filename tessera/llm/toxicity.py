@@ -1,7 +1,8 @@
 """Toxicity of texts by a support vector machine on a subsequence string kernel over words.
 
 Two words are alike if they share subsequences of three characters; gaps inside a subsequence weaken it, so
-inserted characters and changed endings cost little.  The kernel of two sentences adds up that of their words.
+changed endings cost little.  Words are compared by their letters and digits, and a landmark with one more character
+inside counts as that landmark.  The kernel of two sentences adds up that of their words.
 It is approximated by landmarks (Nystroem): words that mark toxic training sentences.
 """
 
@@ -23,15 +24,28 @@ from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 #: A subsequence spans this many characters at most; each skipped character multiplies its weight by DECAY.
-SPAN, DECAY = 5, 0.7
+SPAN, DECAY = 6, 0.7
 #: Word similarities below this count as none; others are raised to this power before they are added up.
 LEAST_SIMILARITY, POWER = 0.55, 4
 WORDS_AT_ONCE = 8_000
 #: A landmark is this many times as common in toxic sentences as in others.
 LEAST_RATIO = 3
+#: What is left out of a word before it is compared.
+SIGNS = r"[^\p{L}\p{M}\p{N}]+"
 STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 
 
+def _letters(words: pa.Array) -> pa.Array:
+    """The letters and digits of each word; a word without any stays as it is."""
+    bare = pc.replace_substring_regex(words, SIGNS, "")
+    return pc.if_else(pc.equal(bare, ""), words, bare)
+
+
+def _shortened(word: str) -> set[str]:
+    """The word without any one of its inner characters."""
+    return {word[:i] + word[i + 1:] for i in range(1, len(word) - 1)}
+
+
 @dataclass
 class Subsequences:
     """Hashed three-character subsequences of a list of words: word number, hash and weight of each."""
@@ -74,10 +88,15 @@ class Subsequences:
 
 
 class Landmarks:
-    """Kernel values between words and a fixed list of landmark words."""
+    """Kernel values between words and a fixed list of landmark words.
+
+    ``ordinary`` words have a landmark's characters and one more, but are words of their own.
+    """
 
-    def __init__(self, words: list[str]):
+    def __init__(self, words: list[str], ordinary: list[str] = ()):
         self.words = sorted(words)
+        self.places = {word: i for i, word in enumerate(self.words)}
+        self.ordinary = {*words, *ordinary}
         seqs = Subsequences(pa.array(self.words, pa.string())).merged()
         norms = np.sqrt(np.maximum(seqs.squared_norms(len(words)), 1e-12))
         self.hashes = np.unique(seqs.hashes)
@@ -114,11 +133,17 @@ class Landmarks:
             near = near[bound >= LEAST_SIMILARITY - 1e-6]
             seqs = Subsequences(words.take(pa.array(near))).in_order()
         values = self._sums(seqs.merged(), len(near), self.table)
-        return near, np.where(values >= LEAST_SIMILARITY, values, 0) ** POWER
+        values = np.where(values >= LEAST_SIMILARITY, values, 0) ** POWER
+        for row, word in enumerate(words.take(pa.array(near)).to_pylist()):
+            if word not in self.ordinary:
+                values[row, [self.places[x] for x in _shortened(word) if x in self.places]] = 1
+        return near, values
 
     def sentences(self, texts: pa.Array) -> np.ndarray:
         """Kernel values between whole texts and the landmarks, on a log scale."""
         owner, codes, dictionary = word_codes(pc.utf8_lower(texts))
+        bare = _letters(dictionary).dictionary_encode()
+        codes, dictionary = bare.indices.to_numpy(zero_copy_only=False).astype(np.int64)[codes], bare.dictionary
         # Subsequences take much more room than words, so they are made for some words at a time.
         found = [self.similar(dictionary.slice(i, WORDS_AT_ONCE)) for i in range(0, max(len(dictionary), 1), WORDS_AT_ONCE)]
         near = np.concatenate([words + i * WORDS_AT_ONCE for i, (words, _) in enumerate(found)])
@@ -139,13 +164,13 @@ class Landmarks:
         return vectors / np.sqrt(np.maximum(sizes, 1e-3)) @ vectors.T
 
 
-def _sentence_column(text: Column, landmarks: list[str], weights: np.ndarray | None = None, offset: float = 0.0,
-                     slice_bytes: int = 3 << 21) -> Column:
+def _sentence_column(text: Column, landmarks: list[str], ordinary: list[str], weights: np.ndarray | None = None,
+                     offset: float = 0.0, slice_bytes: int = 3 << 21) -> Column:
     """Features of each text, or with ``weights`` its probability: a logistic function of the weighted kernel values."""
 
     @F.arrow_udf("array<float>" if weights is None else "double")
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        marks = Landmarks(landmarks)
+        marks = Landmarks(landmarks, ordinary)
         projection = marks.projection() if weights is None else None
         for batch in batches:
             parts = [marks.sentences(part) for part in slices(batch, slice_bytes)]
@@ -163,10 +188,11 @@ class ToxicityModel:
     landmarks: list[str]
     weights: np.ndarray
     offset: float
+    ordinary: list[str] = field(default_factory=list)
 
     def score(self, text: Column) -> Column:
         """Probability from 0 to 1 that a text is toxic; null and empty texts get that of a text without any mark."""
-        return _sentence_column(text, self.landmarks, self.weights, self.offset)
+        return _sentence_column(text, self.landmarks, self.ordinary, self.weights, self.offset)
 
 
 def _unlike(words: list[str], n: int, most: float = 0.85) -> list[str]:
@@ -195,7 +221,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_sentences: int = 20_0
     n_toxic, n_clean = rows.select(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*") - F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not n_toxic or not n_clean:
         return ToxicityModel([], np.zeros(0), 10.0 if n_toxic else -10.0)
-    words = (rows.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("word"))
+    bare = lambda word: F.coalesce(F.nullif(F.regexp_replace(word, SIGNS, ""), F.lit("")), word)
+    split = F.transform(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), bare)
+    words = (rows.select("label", F.explode(F.array_distinct(split)).alias("word"))
              .filter("word <> ''").groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
     share = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
     lead = ((F.col("toxic") / n_toxic - F.col("clean") / n_clean)
@@ -205,15 +233,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_sentences: int = 20_0
                         n_landmarks)
     if not landmarks:
         return ToxicityModel([], np.zeros(0), -10.0)
+    without = F.transform(F.sequence(F.lit(2), F.length("word") - 1),
+                          lambda i: F.concat(F.substring(F.col("word"), F.lit(1), i - 1), F.substring(F.col("word"), i + 1, F.length("word"))))
+    ordinary = [r.word for r in words.filter((F.col("clean") > 0) & (F.length("word") > 2))
+                .filter(F.arrays_overlap(without, F.array(*map(F.lit, landmarks)))).select("word").collect()]
     # The features of the bounded sample are small, and each step of the solver goes over all partitions.
-    features = cut_lineage(rows.select("label", array_to_vector(_sentence_column(F.col("text"), landmarks)).alias("features"))
+    features = cut_lineage(rows.select("label", array_to_vector(_sentence_column(F.col("text"), landmarks, ordinary)).alias("features"))
                            .repartition(4))
     machine = LinearSVC(regParam=0.001, maxIter=25, tol=1e-4, standardization=False).fit(features)
     margins = machine.transform(features).select("label", F.slice(vector_to_array("rawPrediction"), 2, 1).alias("margin"))
     scale = LogisticRegression(regParam=1e-4).fit(margins.select("label", array_to_vector("margin").alias("features")))
     slope = float(scale.coefficients[0])
-    weights = Landmarks(landmarks).projection() @ machine.coefficients.toArray() * slope
-    return ToxicityModel(landmarks, weights, float(machine.intercept * slope + scale.intercept))
+    weights = Landmarks(landmarks, ordinary).projection() @ machine.coefficients.toArray() * slope
+    return ToxicityModel(landmarks, weights, float(machine.intercept * slope + scale.intercept), ordinary)
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -186,6 +186,19 @@ def test_toxic_words_with_gaps_and_insertions(spark):
     assert docs.limit(3).select(empty.score(F.col("text")).alias("s")).filter("s < 0.5").count() == 3
 
 
+def test_short_toxic_words_with_one_more_character(spark):
+    # Made-up insults and plain words; "zworb" is a plain word, though it has all characters of "zorb".
+    draw = random.Random(5)
+    plain = ["river", "window", "garden", "letter", "market", "summer", "bridge", "zworb"]
+    rows = [(i, " ".join(draw.choices(plain, k=12) + ["zorb", "kifut"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    toxic = ["river zo.rb kif.ut", "z-orb, (ki*fut) garden", "zoxrb kifuut letter", "river zor.b! k.ifut."]
+    tests = spark.createDataFrame([(t,) for t in [*toxic, "river zworb zworb garden"]], "text string")
+    scores = [r.s for r in tests.select(model.score(F.col("text")).alias("s")).collect()]
+    assert min(scores[:4]) >= 0.7 and scores[4] < 0.3
+
+
 def test_url_rules_and_classifier(spark):
     urls = {"http://Shop.COM/x?y": ("shop.com", "/x", "com/", "allow"), "https://a.example.com/en/1": ("a.example.com", "/en/1", "example.com/en/", "block"),
             "https://www.example.com/en/1#t": ("www.example.com", "/en/1", "www.example.com/en/", "allow"), "http://x.net/es/": ("x.net", "/es/", "net/es/", "block"),
