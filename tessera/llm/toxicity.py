@@ -2,7 +2,8 @@
 
 Two words are alike if they share subsequences of three characters; gaps inside a subsequence weaken it, so
 changed endings cost little.  Words are compared by their letters and digits, and a landmark with one more character
-inside counts as that landmark.  The kernel of two sentences adds up that of their words.
+inside counts as that landmark.  The kernel of two sentences adds up that of their words, and of neighbouring short
+pieces joined together, for words that are spaced out.
 It is approximated by landmarks (Nystroem): words that mark toxic training sentences.
 """
 
@@ -97,6 +98,10 @@ class Landmarks:
         self.words = sorted(words)
         self.places = {word: i for i, word in enumerate(self.words)}
         self.ordinary = {*words, *ordinary}
+        self.longest = max(map(len, words), default=0)
+        cuts = [(word, i) for word in self.words for i in range(1, len(word))]
+        self.starts, self.ends = (pa.array(sorted(x), pa.string()) for x in ({w[:i] for w, i in cuts}, {w[i:] for w, i in cuts}))
+        self.parts = pa.array(sorted({w[i:j] for w, i in cuts for j in range(i + 1, len(w) + 1)} | {w[:i] for w, i in cuts}), pa.string())
         seqs = Subsequences(pa.array(self.words, pa.string())).merged()
         norms = np.sqrt(np.maximum(seqs.squared_norms(len(words)), 1e-12))
         self.hashes = np.unique(seqs.hashes)
@@ -139,11 +144,40 @@ class Landmarks:
                 values[row, [self.places[x] for x in _shortened(word) if x in self.places]] = 1
         return near, values
 
+    def _joined(self, owner: np.ndarray, codes: np.ndarray, dictionary: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Neighbouring pieces joined to words that start and end like a landmark, each with its text number.
+
+        A piece is a part of a landmark, a single character, or signs alone, which add nothing.
+        """
+        size = pc.utf8_length(pc.replace_substring_regex(dictionary, SIGNS, "")).to_numpy(zero_copy_only=False)
+        among = lambda pieces: pc.is_in(dictionary, value_set=pieces).to_numpy(zero_copy_only=False)
+        piece, start, end = (size <= 1) | among(self.parts), among(self.starts), among(self.ends)
+        first = np.flatnonzero(start[codes])
+        length = size[codes[first]]
+        owners, joined = [owner[:0]], [dictionary.slice(0, 0)]
+        for k in range(1, 2 * self.longest):
+            inside = first + k < len(codes)
+            first, length = first[inside], length[inside]
+            following = codes[first + k]
+            length = length + size[following]
+            on = piece[following] & (owner[first] == owner[first + k]) & (length <= self.longest + 1)
+            first, length = first[on], length[on]
+            whole = first[end[codes[first + k]]]
+            if len(whole):
+                owners.append(owner[whole])
+                joined.append(pc.binary_join_element_wise(*[dictionary.take(pa.array(codes[whole + i])) for i in range(k + 1)], ""))
+        return np.concatenate(owners), _letters(pa.concat_arrays(joined))
+
     def sentences(self, texts: pa.Array) -> np.ndarray:
         """Kernel values between whole texts and the landmarks, on a log scale."""
         owner, codes, dictionary = word_codes(pc.utf8_lower(texts))
         bare = _letters(dictionary).dictionary_encode()
         codes, dictionary = bare.indices.to_numpy(zero_copy_only=False).astype(np.int64)[codes], bare.dictionary
+        its_owner, joined = self._joined(owner, codes, dictionary)
+        coded = pa.concat_arrays([dictionary, joined]).dictionary_encode()
+        # The words of the dictionary are distinct and come first, so they keep their codes.
+        codes = np.concatenate((codes, coded.indices.to_numpy(zero_copy_only=False)[len(dictionary):]))
+        owner, dictionary = np.concatenate((owner, its_owner)), coded.dictionary
         # Subsequences take much more room than words, so they are made for some words at a time.
         found = [self.similar(dictionary.slice(i, WORDS_AT_ONCE)) for i in range(0, max(len(dictionary), 1), WORDS_AT_ONCE)]
         near = np.concatenate([words + i * WORDS_AT_ONCE for i, (words, _) in enumerate(found)])

@@ -199,6 +199,19 @@ def test_short_toxic_words_with_one_more_character(spark):
     assert min(scores[:4]) >= 0.7 and scores[4] < 0.3
 
 
+def test_toxic_words_that_are_spaced_out(spark):
+    # Made-up insults and plain words.
+    draw = random.Random(6)
+    plain = ["river", "window", "garden", "letter", "a", "to", "it", "of"]
+    rows = [(i, " ".join(draw.choices(plain, k=12) + ["zorb", "kifut"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    toxic = ["river z o r b k i f u t", "it zo rb, a ki fut of", "a z . o . r . b kifu t to"]
+    tests = spark.createDataFrame([(t,) for t in [*toxic, "a river to it of a garden", "z", "k i"]], "text string")
+    scores = [r.s for r in tests.select(model.score(F.col("text")).alias("s")).collect()]
+    assert min(scores[:3]) >= 0.7 and max(scores[3:]) < 0.3
+
+
 def test_url_rules_and_classifier(spark):
     urls = {"http://Shop.COM/x?y": ("shop.com", "/x", "com/", "allow"), "https://a.example.com/en/1": ("a.example.com", "/en/1", "example.com/en/", "block"),
             "https://www.example.com/en/1#t": ("www.example.com", "/en/1", "www.example.com/en/", "allow"), "http://x.net/es/": ("x.net", "/es/", "net/es/", "block"),
