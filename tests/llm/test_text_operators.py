@@ -151,6 +151,18 @@ def test_sketch_estimates(spark):
     assert abs(like - 1 / 3) < 0.12 and abs(part - 0.5) < 0.15 and abs(n / 2992 - 1) < 0.25
 
 
+def test_default_sketches_are_as_accurate_as_their_size_allows(spark):
+    size, n = fingerprints.SKETCH_SIZE, 200
+    # Pairs of made-up texts that share 600 of 1000 shingles.
+    texts = [tuple(" ".join(f"w{k}x{i}" for i in range(a, a + 804)) for a in (0, 200)) for k in range(n)]
+    rows = spark.createDataFrame(texts, "a string, b string").select(
+        fingerprints.resemblance(fingerprints.bottom_k(F.col("a")), fingerprints.bottom_k(F.col("b"))).alias("like")).collect()
+    errors = [r.like - 0.6 for r in rows]
+    expected = math.sqrt(0.6 * 0.4 / size)
+    assert abs(sum(errors) / n) < 4 * expected / math.sqrt(n)
+    assert math.sqrt(sum(e * e for e in errors) / n) < 1.25 * expected
+
+
 def test_base_likelihood_and_lattice_sum(odd, none):
     docs = odd.withColumn("training", F.col("doc_id") != 5)
     rows = lattice_lm.score_documents(docs, PIECES).collect()
