@@ -169,7 +169,7 @@ def ride_demand_leakage(df: DataFrame, vehicles: Sequence[str] = (), statuses: S
     return a.select(F.explode(rows).alias("r")).select("r.cause", F.col("r.rides").cast("bigint").alias("rides"))
 
 
-def _status_column(status: str) -> str:
+def status_column(status: str) -> str:
     return status.lower().replace(" ", "_")
 
 
@@ -179,7 +179,7 @@ def ride_payment_by_status(df: DataFrame, vehicles: Sequence[str] = (), statuses
         F.col("payment_method").isNotNull() & F.col("booking_status").isNotNull())
     order = ["Canceled by Customer", "Canceled by Driver", "Driver Not Found", "Success"]
     return kept.groupBy("payment_method").agg(*[
-        _sum0(F.when(F.col("booking_status") == F.lit(s), F.col("booking_value"))).alias(_status_column(s)) for s in order
+        _sum0(F.when(F.col("booking_status") == F.lit(s), F.col("booking_value"))).alias(status_column(s)) for s in order
     ])
 
 

@@ -17,14 +17,16 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 # Names a reader may meet for the same single-byte Western European encoding.
 _ENCODING_ALIASES = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1",
-                     "iso8859-1": "ISO-8859-1", "cp1252": "windows-1252", "utf8": "UTF-8", "utf-8": "UTF-8"}
+                     "iso8859-1": "ISO-8859-1", "cp1252": "windows-1252", "utf8": "UTF-8", "utf-8": "UTF-8",
+                     # Without escapes in it, text in this encoding is Latin-1.
+                     "unicode_escape": "ISO-8859-1"}
 
 
 def charset(name: str) -> str:
     return _ENCODING_ALIASES.get(name.lower(), name)
 
 
-def _common(encoding: str = "UTF-8") -> dict[str, str]:
+def csv_options(encoding: str = "UTF-8") -> dict[str, str]:
     return {
         "header": "true",
         "quote": '"',
@@ -40,7 +42,7 @@ def _common(encoding: str = "UTF-8") -> dict[str, str]:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", encoding: str = "UTF-8") -> None:
     """Write a folder of headed CSV files (overwriting by default)."""
-    opts = _common(encoding)
+    opts = csv_options(encoding)
     opts.update({"nullValue": "", "emptyValue": '""', "quoteAll": "false"})
     df.write.mode(mode).options(**opts).csv(path)
 
@@ -53,7 +55,7 @@ def read_csv(
     An empty field reads as null and ``""`` as empty text.  With ``drop_undecodable``,
     bytes that are not valid in the encoding (decoded as U+FFFD) are removed from text.
     """
-    opts = _common(encoding)
+    opts = csv_options(encoding)
     # The parser hands an unquoted empty field over as the null marker and a quoted
     # empty field as empty text; a NUL marker keeps the two apart.
     opts.update({"nullValue": NULL_MARKER, "emptyValue": "", "mode": "FAILFAST", "enforceSchema": "false"})

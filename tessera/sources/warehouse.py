@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import exists
+
 
 class ReconciliationError(RuntimeError):
     """Raised when a published table's row count does not match the expected count."""
@@ -31,3 +33,18 @@ def reconcile(actual: int, expected: int, what: str) -> dict[str, int]:
     if actual != expected:
         raise ReconciliationError(f"{what}: wrote {actual} rows, expected {expected}")
     return {"written": actual, "expected": expected}
+
+
+def run_folder(path: str, run: int) -> str:
+    return f"{path}/run={run}"
+
+
+def latest_run(spark: SparkSession, path: str, marker: str) -> int | None:
+    """Number of the last run below ``path`` that has the file that marks it as complete."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    runs = sorted((int(name.removeprefix("run=")) for name in names if name.startswith("run=")), reverse=True)
+    return next((run for run in runs if exists(spark, f"{run_folder(path, run)}/{marker}")), None)
