@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tessera.models import knn, learners
 from tessera.models.metrics import binary_metrics
 from tessera.models.split import stratified_split
 from tessera.operators.encoding import label_encode
+from tessera.sources.csv_scan import read_text_csv
 from tessera.sources.tables import read_table
 
 # The seven features kept for the day classifiers.
@@ -27,6 +30,13 @@ RANKED_FEATURES = ["rented_bike_count", "temperature_c", "humidity_pct", "wind_s
                    "dew_point_temperature_c", "solar_radiation_mj_m2", "rainfall_mm", "snowfall_cm", "seasons_enc",
                    "holiday_enc"]
 METRICS = ["accuracy", "precision", "recall", "specificity", "f1"]
+# Titles of the columns in the stations' own files, which are ISO-8859-1.
+FILE_TITLES = {
+    "station_id": "Station", "date": "Date", "hour": "Hour", "rented_bike_count": "Rented Bike Count", "temperature_c": "Temperature(°C)",
+    "humidity_pct": "Humidity(%)", "wind_speed_ms": "Wind speed (m/s)", "visibility_10m": "Visibility (10m)",
+    "dew_point_temperature_c": "Dew point temperature(°C)", "solar_radiation_mj_m2": "Solar Radiation (MJ/m2)", "rainfall_mm": "Rainfall(mm)",
+    "snowfall_cm": "Snowfall (cm)", "seasons": "Seasons", "holiday": "Holiday",
+}
 
 
 def hours(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +89,37 @@ def boosting_predictions(split: DataFrame, seed: int = 42) -> DataFrame:
     return _fit_predict(split, learners.boosted_classifier("standard", seed=seed), DAY_FEATURES)
 
 
+def fit_day_model(df: DataFrame, seed: int = 42) -> PipelineModel:
+    """The forest of ``day_forest`` with its season codes as the first stage, so that new hours are coded as in training."""
+    seasons = StringIndexer(inputCol="seasons", outputCol="seasons_enc", stringOrderType="alphabetAsc", handleInvalid="keep").fit(df)
+    train = shared_split(df, seed).where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
+    forest = learners.fit(train, DAY_FEATURES, learners.forest_classifier(seed=seed))
+    return PipelineModel([seasons, *forest.stages])
+
+
+def read_new_hours(spark: SparkSession, path: str) -> DataFrame:
+    """New station hours from headed files with the stations' titles; a measurement that is no number is null."""
+    texts = read_text_csv(spark, path, "ISO-8859-1")
+    kinds = {"station_id": "bigint", "hour": "bigint", "date": "string", "seasons": "string", "holiday": "string"}
+    return texts.select(*[F.col(f"`{title}`").try_cast(kinds.get(name, "double")).alias(name) for name, title in FILE_TITLES.items()])
+
+
+def score_hours(model: PipelineModel, hours: DataFrame) -> DataFrame:
+    """'Yes' or 'No' per hour; null if a feature is missing or the season was not seen in training."""
+    measured = [f for f in DAY_FEATURES if f != "seasons_enc"]
+    complete = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in measured])
+    filled = hours.select("station_id", "date", "hour", "seasons", complete.alias("complete"), *[F.coalesce(f, F.lit(0)).alias(f) for f in measured])
+    known = F.col("complete") & (F.col("seasons_enc") < len(model.stages[0].labels))
+    return model.transform(filled).select("station_id", "date", "hour", F.when(known, F.when(F.col("prediction") == 1, "Yes").otherwise("No"))
+                                          .alias("predicted_functioning_day"))
+
+
+def score_new_hours(spark: SparkSession, df: DataFrame, new_hours: str, model_path: str) -> DataFrame:
+    """Fit the day model, save it, and score a folder of new hours with the saved one."""
+    fit_day_model(df).write().overwrite().save(model_path)
+    return score_hours(PipelineModel.load(model_path), read_new_hours(spark, new_hours))
+
+
 def knn_neighbours(split: DataFrame, k: int) -> DataFrame:
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tessera.operators.aggregates import answer_shares, describe_numeric, modes_
 from tessera.operators.columns import normalize_name
 from tessera.operators.encoding import label_encode
 from tessera.sources.csv import csv_header
+from tessera.sources.csv_scan import read_text_csv
 from tessera.sources.tables import read_table
 
 # The five-level agreement questions, then the importance questions, in table order.
@@ -62,13 +64,15 @@ def prepare(df: DataFrame) -> DataFrame:
     )
 
 
+def model_features(df: DataFrame) -> DataFrame:
+    """The four final features, nulls as 0; numbers may come as text."""
+    number = {c: F.col(c).try_cast("double") for c in MODEL_FEATURES[1:]} | {"wait_minutes": first_digits("maximum_wait_time")}
+    return df.select(KEY, *[F.coalesce(number[c], F.lit(0.0)).alias(c) for c in MODEL_FEATURES], *[c for c in ("output",) if c in df.columns])
+
+
 def model_frame(df: DataFrame) -> DataFrame:
-    """The four final features (nulls as 0) and the label."""
-    p = prepare(df).select(KEY, "wait_minutes", "output_label")
-    base = df.select(KEY, "family_size", "longitude", "latitude")
-    j = base.join(p, KEY)
-    return j.select(KEY, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES],
-                    F.col("output_label").cast("double").alias("label"))
+    """The four final features and the label."""
+    return model_features(df).select(KEY, *MODEL_FEATURES, (F.col("output") == "Yes").cast("double").alias("label"))
 
 
 def _split(frame: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -76,10 +80,24 @@ def _split(frame: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
 
 
+def fit_tree(df: DataFrame, seed: int = 42) -> PipelineModel:
+    return learners.fit(_split(model_frame(df), seed)[0], MODEL_FEATURES, learners.tree_classifier(seed=seed))
+
+
 def tree_predictions(df: DataFrame, seed: int = 42) -> DataFrame:
-    train, test = _split(model_frame(df), seed)
-    model = learners.fit(train, MODEL_FEATURES, learners.tree_classifier(seed=seed))
-    return learners.predictions(model, test)
+    return learners.predictions(fit_tree(df, seed), _split(model_frame(df), seed)[1])
+
+
+def score_respondents(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """'Yes' or 'No' per respondent: whether they are expected to order again."""
+    scored = model.transform(model_features(df))
+    return scored.select(F.col(KEY).cast("bigint").alias(KEY), F.when(F.col("prediction") == 1, "Yes").otherwise("No").alias("predicted_output"))
+
+
+def score_new_respondents(spark: SparkSession, df: DataFrame, new_answers: str, model_path: str) -> DataFrame:
+    """Fit the reorder tree, save it, and score a headed CSV folder of new respondents with the saved one."""
+    fit_tree(df).write().overwrite().save(model_path)
+    return score_respondents(PipelineModel.load(model_path), read_text_csv(spark, new_answers))
 
 
 def survey_tree(df: DataFrame) -> DataFrame:

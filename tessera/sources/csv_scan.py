@@ -22,8 +22,10 @@ DECIMAL = r"^[+-]?((0|[1-9][0-9]*)(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TOO_LONG_FOR_DECIMAL = r"^[+-]?[0-9]{16,}$"
 DATE_WITH_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+NUMBER_OR_DATE_START = r"^[+-]?\.?[0-9]"
 # The types that a field may read as, from the narrowest to text, with a bit each.
-TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
+WHOLE_BIT, DECIMAL_BIT, TIME_BIT = 1, 2, 4
+TYPE_BITS = {"bigint": WHOLE_BIT, "double": DECIMAL_BIT, "timestamp": TIME_BIT}
 
 
 def read_text_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -47,17 +49,18 @@ def _as(field: Column, kind: str) -> Column:
 
 def column_types(texts: DataFrame) -> dict[str, str | None]:
     """Per text column the first of bigint, double, timestamp and string that all its fields read as; None without fields."""
-    def fitting(field: Column) -> Column:
-        fits = {"bigint": field.rlike(WHOLE), "double": field.rlike(DECIMAL) & ~field.rlike(TOO_LONG_FOR_DECIMAL),
-                "timestamp": field.rlike(DATE_WITH_TIME)}
-        bits = sum((F.when(looks & _as(field, kind).isNotNull(), TYPE_BITS[kind]).otherwise(0) for kind, looks in fits.items()), F.lit(0))
-        return F.when(field.isNotNull(), bits)
-
-    if not texts.columns:
-        return {}
-    found = texts.agg(*[F.bit_and(fitting(_field(name))).alias(str(i)) for i, name in enumerate(texts.columns)]).first()
-    return {name: None if bits is None else next((kind for kind, bit in TYPE_BITS.items() if bits & bit), "string")
-            for name, bits in zip(texts.columns, found)}
+    field = F.col("field")
+    reads_as = lambda pattern, kind: field.rlike(pattern) & _as(field, kind).isNotNull()
+    # Most texts are told by how they start, and every whole number of a size that a double holds is a decimal number too.
+    bits = (F.when(~field.rlike(NUMBER_OR_DATE_START), 0)
+            .when(reads_as(WHOLE, "bigint"), F.when(field.rlike(TOO_LONG_FOR_DECIMAL), WHOLE_BIT).otherwise(WHOLE_BIT + DECIMAL_BIT))
+            .when(reads_as(DECIMAL, "double") & ~field.rlike(TOO_LONG_FOR_DECIMAL), DECIMAL_BIT)
+            .when(reads_as(DATE_WITH_TIME, "timestamp"), TIME_BIT).otherwise(0))
+    # Fields of all columns go through one short expression, which stays fast for tables with many columns.
+    fields = texts.select(F.posexplode(F.array(*[_field(name) for name in texts.columns])).alias("place", "field")).where(field.isNotNull())
+    found = dict(fields.groupBy("place").agg(F.bit_and(bits)).collect())
+    return {name: None if place not in found else next((kind for kind, bit in TYPE_BITS.items() if found[place] & bit), "string")
+            for place, name in enumerate(texts.columns)}
 
 
 def settle_types(found: dict[str, str | None], expected: T.StructType) -> dict[str, str]:
