@@ -19,6 +19,7 @@ from tessera.models import knn, learners
 from tessera.models.metrics import binary_metrics
 from tessera.models.split import stratified_split
 from tessera.operators.encoding import label_encode
+from tessera.session import cut_lineage
 from tessera.sources.csv_scan import read_text_csv
 from tessera.sources.tables import read_table
 
@@ -70,8 +71,8 @@ def shared_split(df: DataFrame, seed: int = 42, features: list[str] = DAY_FEATUR
     Each row's side depends only on its own identity, so the rule moves no other row.
     """
     complete = model_frame(df).where(reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features]))
-    return stratified_split(complete, ["station_id", "date", "hour"], "label", 0.3, seed)
-
+    # Both sides of the split are used, some of them many times, so it is worked out once.
+    return cut_lineage(stratified_split(complete, ["station_id", "date", "hour"], "label", 0.3, seed))
 
 
 def _fit_predict(split: DataFrame, estimator, features) -> DataFrame:
@@ -172,7 +173,7 @@ def feature_ranking(spark: SparkSession, df: DataFrame, seed: int = 42) -> DataF
 
 def model_comparison(df: DataFrame) -> DataFrame:
     """Forest, k-NN (k = 5) and boosting on one shared split, ranked by F1, then accuracy, then name."""
-    split = shared_split(df).cache()
+    split = shared_split(df)
     rows = _model_row("forest", forest_predictions(split)).unionByName(
         _model_row("knn", knn_predictions(split, 5))).unionByName(_model_row("boosting", boosting_predictions(split)))
     from pyspark.sql import Window

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import exists
 
@@ -28,6 +31,17 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.format(fmt).load(path)
 
 
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None], **measures: Column) -> dict[str, int]:
+    """Write a table and return its number of ``rows``, and any other totals, counted on the way.
+
+    Figures are exact if the table's last step is a shuffle or a plain scan: Spark takes each task of the writing stage
+    into account once, however often it ran.
+    """
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows"), *[total.alias(name) for name, total in measures.items()]))
+    return {name: int(total or 0) for name, total in seen.get.items()}
+
+
 def reconcile(actual: int, expected: int, what: str) -> dict[str, int]:
     """Fail the job when counts differ; return the figures for logging otherwise."""
     if actual != expected:

@@ -172,7 +172,8 @@ def test_split_is_reproducible_and_near_fraction(spark):
 def test_ingest_counts_reconcile(spark):
     feed = read_table(spark, data_dir("odd"), "bookings", schema=BOOKINGS)
     table, counts = rides_etl.ingest(spark, feed, fresh("ingest"))
-    assert counts["accepted"] + counts["quarantined"] == counts["input"]
+    assert counts["accepted"] + counts["quarantined"] == counts["input"] == feed.distinct().count() < counts["copies"] == feed.count()
+    assert table.count() == counts["accepted"]
     assert table.where(F.col("booking_status") == "success").count() == 0
     quarantine = spark.read.parquet(table.inputFiles()[0].rsplit("/accepted/", 1)[0] + "/quarantine")
     assert quarantine.where(F.col("reason").isNull()).count() == 0

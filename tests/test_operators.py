@@ -258,3 +258,21 @@ def test_exact_quantiles_and_modes(spark):
     want = df.select(*[F.percentile(c, [0.0, 0.25, 0.5, 1.0]).alias(c) for c in ("i", "x")]).first()
     assert got == {"i": want.i, "x": want.x, "none": [None] * 4}
     assert exact_modes(df, ["i", "x", "s", "none"]) == {"i": 1, "x": 2.0, "s": "a", "none": None}
+
+
+def test_exact_quantiles_of_many_values_and_poor_sketches(spark, monkeypatch):
+    import numpy as np
+
+    from tessera.operators import quantiles
+
+    draw = np.random.default_rng(4)
+    tied = np.where(draw.random(60_000) < 0.4, 7.0, draw.integers(0, 30, 60_000))
+    table = spark.createDataFrame([(float(a), float(b)) for a, b in zip(draw.normal(size=60_000), tied)], "a double, `b.c` double").repartition(7)
+    columns, wanted = ["a", "b.c"], [0.0, 0.001, 0.25, 0.5, 0.9, 1.0]
+    arrays = dict(zip(columns, np.array(table.collect()).T))
+    got = quantiles.exact_quantiles(table, columns, wanted)
+    for c in columns:
+        assert np.allclose(got[c], np.quantile(arrays[c], wanted), rtol=1e-12, atol=1e-12)
+    # A sketch whose values lie far from the ranks makes the search wider, not wrong.
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 20)
+    assert quantiles.exact_quantiles(table, columns, wanted, margin=1e-6) == got
