@@ -228,6 +228,11 @@ def _meetings(outlines: DataFrame, percent: int) -> DataFrame:
     return _written(two.unionByName(more).unionByName(shared), "meetings")
 
 
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    """Values of ``doc_id`` that several rows have."""
+    return cut_lineage(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """Shingle count and component of every document (doc_id, text).
 
@@ -236,7 +241,21 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     the same doc_id are one document with several texts, linked by any of them; rows without a doc_id are left alone,
     with a null component.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    repeated = _repeated_ids(texts)
+    if repeated.isEmpty():
+        return _similar_nodes(texts.withColumnRenamed("doc_id", "node"), None, percent, size).withColumnsRenamed({"node": "doc_id", "component": "component_id"})
+    # Each text of a repeated doc_id becomes a node of its own above all doc_ids, linked to the doc_id.
+    above = texts.agg(F.max("doc_id")).first()[0] + 1
+    several = _written(keep_by(texts, repeated, "doc_id", "left_semi").withColumn("node", F.monotonically_increasing_id() + above), "several_texts")
+    nodes = keep_by(texts, repeated, "doc_id", "left_anti").withColumnRenamed("doc_id", "node").unionByName(several.select("node", "text"))
+    found = _similar_nodes(nodes, several.select(F.col("doc_id").alias("one"), F.col("node").alias("two")), percent, size)
+    return found.join(several.select("node", "doc_id"), "node", "left").select(
+        F.coalesce("doc_id", "node").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def _similar_nodes(texts: DataFrame, known_links: DataFrame | None, percent: int, size: int) -> DataFrame:
+    """Rows of (node, n_shingles, component) for texts of one node each, with links (one, two) that are known already."""
     common = _common_tokens(texts, size)
     outlines = _outlines(texts, common, percent, size)
     known = outlines.filter("n_shingles > 0 AND node IS NOT NULL")
@@ -291,9 +310,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
                        .withColumn("times", F.size(F.array_intersect("prefix", "its_prefix"))).filter(enough)
                        .select("one", "two").distinct())
     links = links.unionByName(_verified(rest, texts, common, percent, size)).unionByName(copies)
-    component = connected_components(links)
+    component = connected_components(links if known_links is None else links.unionByName(known_links))
     return (outlines.select("node", "n_shingles").join(component, "node", "left")
-            .select(F.col("node").alias("doc_id"), "n_shingles", F.coalesce("component", "node").alias("component_id")))
+            .select("node", "n_shingles", F.coalesce("component", "node").alias("component")))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -315,10 +334,19 @@ def _write_sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """The documents without those similar to one with a smaller doc_id, directly or through others."""
+    """The documents without those similar to one with a smaller doc_id, directly or through others.
+
+    Of rows with the same doc_id one stays, that with the smallest text (null before all).
+    """
     grouped = similar_documents(docs.select("doc_id", "text"), percent, size)
-    repeated = cut_lineage(grouped.filter("component_id < doc_id").select("doc_id").distinct())
-    return keep_by(docs, repeated, "doc_id", "left_anti").select(docs.columns)
+    others = cut_lineage(grouped.filter("component_id < doc_id").select("doc_id").distinct())
+    kept = keep_by(docs, others, "doc_id", "left_anti").select(docs.columns)
+    repeated = _repeated_ids(docs)
+    if repeated.isEmpty():
+        return kept
+    least = F.min_by(F.struct(*docs.columns), F.struct("text")).alias("row")
+    once = keep_by(kept, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(least).select("row.*")
+    return keep_by(kept, repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def _digest(tokens: np.ndarray) -> bytes:

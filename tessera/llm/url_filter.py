@@ -25,23 +25,44 @@ RULES = {
     "net/fr/": "block",
 }
 
-#: A small labelled table to train on, made up for this purpose by combining words: 1 marks addresses to block.
-LABELLED_URLS = """
-WITH words AS (SELECT
-  array('casino', 'bets', 'win', 'pills', 'cheap', 'free', 'ads', 'track', 'spam', 'farm', 'loans', 'prize', 'adult', 'xxx') AS shady,
-  array('library', 'citynews', 'garden', 'museum', 'weather', 'college', 'compiler', 'recipes', 'history', 'theatre',
-        'hospital', 'railway', 'stars', 'teacher', 'hiking', 'orchestra', 'nature', 'townhall', 'thread', 'station',
-        'thermal', 'thinktank', 'than', 'there', 'nation', 'rather', 'other', 'anthem', 'notion', 'heath') AS plain,
-  array('', 'www.', 'm.', 'blog.') AS parts,
-  array('/en/12', '/de/345.html', '/fr/6/', '/es/78') AS paths),
-named AS (
-  SELECT concat(one, '-', two) AS name, 1 AS label, parts, paths
-  FROM words LATERAL VIEW explode(shady) AS one LATERAL VIEW explode(shady) AS two WHERE one <> two
-  UNION ALL
-  SELECT concat(one, two) AS name, 0 AS label, parts, paths
-  FROM words LATERAL VIEW explode(plain) AS one LATERAL VIEW explode(array('', 's', '-online', 'th', 'ing', 'hall', 'ed', '-hall')) AS two)
-SELECT concat('https://', parts[pmod(hash(name), 4)], name, '.test', paths[pmod(hash(name, 1), 4)]) AS url, label FROM named
+#: Words of addresses that filters of web text usually block: gambling, sex, quack medicine, cracked software, quick money.
+UNWANTED_WORDS = """
+casino poker roulette slots jackpot bookmaker lottery blackjack gambling baccarat
+porn nude escort webcam fetish erotic hookup milf strip adult
+viagra cialis steroids pills slimming detox botox testosterone painkiller pharmacy4u
+torrent warez keygen crack cracked serials nulled hacks modapk pirated
+payday cashadvance getrich forexsignals binaryoptions doubler giveaway freegift clickbank moneyfast
 """
+#: Words of ordinary addresses: institutions, news, trades, pastimes and software.
+ORDINARY_WORDS = """
+library museum university school parliament hospital council archive embassy observatory
+news gazette journal weather radio magazine tribune herald forecast review
+bakery plumbing bookshop florist carpenter dentist architect insurance logistics pharmacy
+gardening recipes football chess hiking photography knitting astronomy cycling history
+software docs compiler database wiki developer kernel forum tutorial python
+bibliothek zeitung schule wetter musee mairie cuisine voyage noticias escuela cocina ayuntamiento
+"""
+UNWANTED_PATHS = "/bonus/signup /free-spins /buy-now/discount /live-cams/1 /download/full-crack /win/claim-prize /order/no-prescription /go/aff?id=1"
+ORDINARY_PATHS = "/ /about /articles/2021/05/opening-hours /docs/intro.html /en/contact /blog/how-to-start /events/12 /category/science?page=2"
+
+
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """A small table to train on: url, label (1 marks addresses to block) and held_out.
+
+    Addresses are put together from two words of a kind, with endings, separators and subdomains that both kinds share.
+    Unwanted sites have ordinary paths as often as telling ones; ordinary sites have ordinary paths.  Every fourth word
+    occurs in held-out addresses only, so that the classifier can be tested on words that it has not seen.
+    """
+    def kind(label: int, words: str, paths: str) -> DataFrame:
+        names = words.split()
+        rows = [(one, two, i % 4 == 3) for i, one in enumerate(names) for j, two in enumerate(names)
+                if i != j and (i % 4 == 3) == (j % 4 == 3) and (i + j) % 3 == 0]
+        choose = lambda values, part: F.element_at(F.array(*[F.lit(v) for v in values]), (F.pmod(F.xxhash64("one", "two", F.lit(part)), F.lit(len(values))) + 1).cast("int"))
+        url = F.concat(F.lit("https://"), choose(["", "", "www.", "m."], "sub"), "one", choose(["", "-", "online"], "between"), "two",
+                       choose([".com", ".net", ".org", ".info", ".de", ".fr", ".es"], "end"), choose(paths.split(), "path"))
+        return spark.createDataFrame(rows, "one string, two string, held_out boolean").select(url.alias("url"), F.lit(label).alias("label"), "held_out")
+
+    return kind(1, UNWANTED_WORDS, UNWANTED_PATHS + " " + ORDINARY_PATHS).unionByName(kind(0, ORDINARY_WORDS, ORDINARY_PATHS))
 
 
 def url_host(url: Column) -> Column:
@@ -108,4 +129,4 @@ def judge_urls(pages: DataFrame, classifier: PipelineModel, rules: dict[str, str
 
 
 def run_page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return judge_urls(read_table(spark, folder, "pages"), train_url_classifier(spark.sql(LABELLED_URLS)))
+    return judge_urls(read_table(spark, folder, "pages"), train_url_classifier(labelled_urls(spark)))

@@ -111,6 +111,18 @@ def test_similar_documents_equal_brute_force(spark, odd, none):
     assert similarity_join.similar_documents(none).count() == 0
 
 
+def test_documents_with_several_texts(spark):
+    """A doc_id that repeats links through each of its texts, and one row of it stays."""
+    a, b = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    rows = [(5, a), (5, b), (3, a), (9, b + " c"), (7, "x y"), (7, "x y"), (None, a), (12, None), (12, None), (14, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("node", F.lit(1))
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similarity_join.similar_documents(docs).collect())
+    assert got == [(0, 36, 0), (3, 36, 3), (5, 36, 3), (5, 36, 3), (7, 1, 7), (7, 1, 7), (9, 37, 3), (12, 0, 12), (12, 0, 12), (14, 1, 14)]
+    kept = similarity_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 3, 7, 12, 14]
+
+
 def test_mix_meets_targets_and_repeats(spark, odd, none):
     rows = [(i, " ".join(["w"] * (1 + i % 40)), "abcd"[i % 4] if i % 9 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -230,10 +242,24 @@ def test_url_rules_and_classifier(spark):
             "http://free-casino.org/en/7": ("free-casino.org", "/en/7", None, "block"), "http://library.org/en/7": ("library.org", "/en/7", None, "allow"),
             "no address": ("", "", None, "allow"), None: ("", "", None, "allow")}
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit(1))
-    got = url_filter.judge_urls(pages, url_filter.train_url_classifier(spark.sql(url_filter.LABELLED_URLS))).orderBy("page_id").collect()
+    got = url_filter.judge_urls(pages, url_filter.train_url_classifier(url_filter.labelled_urls(spark))).orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in got] == list(urls.values())
 
 
+def test_url_classifier_on_held_out_words(spark):
+    labelled = url_filter.labelled_urls(spark).cache()
+    model = url_filter.train_url_classifier(labelled.where("NOT held_out"))
+    held_out = labelled.where("held_out").withColumn("page_id", F.col("label")).unionByName(labelled.limit(1).select(
+        F.lit(None).cast("string").alias("url"), F.lit(0).alias("label"), F.lit(True).alias("held_out"), F.lit(0).alias("page_id")))
+    right = {r.page_id: r.share for r in url_filter.judge_urls(held_out, model, {}).groupBy("page_id").agg(
+        F.avg((F.col("verdict") == F.when(F.col("page_id") == 1, "block").otherwise("allow")).cast("int")).alias("share")).collect()}
+    # Words that share few letter runs with the known ones are missed, so more than half is what can be asked for.
+    assert right[0] > 0.85 and right[1] > 0.5
+    # Repeated rows are judged alike, and an empty table has no verdicts.
+    assert url_filter.judge_urls(held_out.unionByName(held_out), model).count() == 2 * held_out.count()
+    assert url_filter.judge_urls(held_out.limit(0), model).count() == 0
+
+
 def test_archives_round_trip(spark):
     draw = random.Random(4)
     for k in range(6):
