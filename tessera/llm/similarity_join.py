@@ -16,17 +16,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text_batches import slices, whole_text, word_codes
+from tessera.llm.word_blocks import pack, unpack
 from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import read_table
 
 #: Multipliers of the token orders; each order ranks a shingle by its hash times the multiplier.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-#: Shingles found this often in one block of texts are reported as common; so many of the most common are listed.
-COMMON_IN_BLOCK, MAX_COMMON = 3, 200_000
+#: The sketch of shingle counts has a place for so much text, between 64 thousand and 64 million places of a byte.
+BYTES_PER_PLACE, LEAST_SKETCH_BITS, MOST_SKETCH_BITS = 16, 16, 26
+SKETCH_PIECES = 256
 #: Lists of document ids up to this length are broadcast to filter documents; longer ones are joined by shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -64,26 +67,22 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 class TokenOrders:
-    """Total orders of tokens: by a hash each, with the listed common tokens last, least common first."""
+    """Total orders of tokens: by how common they are in the corpus, equally common ones by a hash each."""
 
-    def __init__(self, common: np.ndarray):
-        places = np.argsort(common)
-        self.common, self.last = common[places], places.astype(np.uint64) | np.uint64(1 << 63)
+    def __init__(self, levels: np.ndarray):
+        self.levels, self.shift = levels, np.uint64(64 - (len(levels) - 1).bit_length())
 
     def prefix(self, tokens: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that a similar set must share one of, in order, and which of them are listed as common."""
+        """The tokens that a similar set must share one of, in order, and which of them are common ones."""
         n = len(tokens)
         if not n:
             return tokens, np.zeros(0, bool)
-        rank, listed = (tokens * np.uint64(ORDERS[order])) >> np.uint64(1), np.zeros(n, bool)
-        if len(self.common):
-            places = np.minimum(np.searchsorted(self.common, tokens), len(self.common) - 1)
-            listed = self.common[places] == tokens
-            rank = np.where(listed, self.last[places], rank)
+        level = self.levels[tokens >> self.shift]
+        rank = (level.astype(np.uint64) << np.uint64(58)) | ((tokens * np.uint64(ORDERS[order])) >> np.uint64(6))
         length = n - -(-percent * n // 100) + 1
         first = np.argpartition(rank, length - 1)[:length]
         first = first[np.argsort(rank[first])]
-        return tokens[first], listed[first]
+        return tokens[first], level[first] > 0
 
 
 def similar_enough(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
@@ -95,22 +94,44 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _common_tokens(texts: DataFrame, size: int) -> np.ndarray:
-    """The most common shingles of the corpus, least common first: at most MAX_COMMON.
+def _shingle_levels(texts: DataFrame, size: int) -> np.ndarray:
+    """How common the shingles of the corpus are, as one small number per place of a count sketch.
 
-    The list orders tokens and decides no result, so shingles that are common nowhere in a block may be missed.
+    A shingle's place is given by its first bits.  Level 0 is what chance brings to a place; each further level stands for
+    1.4 times the count.  The sketch grows with the corpus up to a fixed size.  It orders tokens and decides no result.
     """
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((n_bytes // BYTES_PER_PLACE).bit_length(), LEAST_SKETCH_BITS), MOST_SKETCH_BITS)
+    shift = np.uint64(64 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each task counts up to 255, which is common enough.
+        seen = np.zeros(1 << bits, np.uint8)
         for batch in batches:
             for part in slices(batch["text"], 1 << 22):
                 tokens, n = np.unique(np.concatenate(shingle_sets(part, size)), return_counts=True)
-                often = n >= COMMON_IN_BLOCK
-                yield pa.RecordBatch.from_pydict({"token": _signed(tokens[often]), "n": n[often].astype(np.int64)})
-
-    counted = texts.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "token").limit(MAX_COMMON).select("token").toPandas()
-    return top["token"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
+                places = (tokens >> shift).astype(np.int64)
+                starts = np.flatnonzero(np.diff(places, prepend=-1))
+                if len(starts):
+                    found = places[starts]
+                    seen[found] = np.minimum(seen[found] + np.add.reduceat(n, starts), 255)
+        for number, piece in enumerate(np.split(seen, SKETCH_PIECES)):
+            if piece.any():
+                yield pa.RecordBatch.from_pydict({"piece": [number], "seen": [pack(piece)]})
+
+    def level(table: pa.Table) -> pa.Table:
+        total = np.zeros((1 << bits) // SKETCH_PIECES, np.int64)
+        for piece in table["seen"]:
+            total += unpack(piece.as_py(), np.uint8)
+        by_chance = max(total.mean() + 4 * np.sqrt(total.mean()), 2)
+        levels = np.clip(np.ceil(2 * np.log2(np.maximum(total / by_chance, 1))), 0, 63).astype(np.uint8)
+        return pa.table({"piece": table["piece"][:1], "levels": [pack(levels)]})
+
+    counted = texts.select("text").mapInArrow(count, "piece long, seen binary")
+    pieces = np.zeros((SKETCH_PIECES, (1 << bits) // SKETCH_PIECES), np.uint8)
+    for number, levels in counted.groupBy("piece").applyInArrow(level, "piece long, levels binary").collect():
+        pieces[number] = unpack(levels, np.uint8)
+    return pieces.ravel()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -136,12 +157,10 @@ def connected_components(links: DataFrame) -> DataFrame:
                                 .select("node", F.coalesce("parent", "component").alias("component")))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, common: np.ndarray, percent: int, size: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, levels: Broadcast, percent: int, size: int) -> DataFrame:
     """The pairs (one, two) that share a prefix token under every order and are similar enough."""
-    listed = pairs.sparkSession.sparkContext.broadcast(common)
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        orders = TokenOrders(listed.value)
+        orders = TokenOrders(levels.value)
         last, first, prefixes = None, np.zeros(0, np.uint64), []
         for batch in batches:
             one, two = [], []
@@ -177,15 +196,13 @@ def _written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _outlines(texts: DataFrame, common: np.ndarray, percent: int, size: int) -> DataFrame:
-    """Per node: size and digest of its set, and its prefix under the first order in listed and other tokens.
+def _outlines(texts: DataFrame, levels: Broadcast, percent: int, size: int) -> DataFrame:
+    """Per node: size and digest of its set, and its prefix under the first order in common and other tokens.
 
     Written to the shared folder, as several steps read it.
     """
-    listed = texts.sparkSession.sparkContext.broadcast(common)
-
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        orders = TokenOrders(listed.value)
+        orders = TokenOrders(levels.value)
         for batch in batches:
             start = 0
             for part in slices(batch["text"], 1 << 22):
@@ -210,7 +227,7 @@ def _meetings(outlines: DataFrame, percent: int) -> DataFrame:
 
     Two similar sets of n and m tokens share percent * (n + m) / (100 + percent) of them or more, so as many stand at or
     after the first one shared.  ``reach`` is the largest m for which this token can be the first.
-    Listed tokens are known to be shared, so only the others are counted.  Of a token that two nodes have, the count
+    Common tokens are taken as shared, so only the others are counted.  Of a token that two nodes have, the count
     gives both; for the few with more, the rows are looked up again.
     """
     def rows(name: str, before: Column) -> DataFrame:
@@ -256,8 +273,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
 
 def _similar_nodes(texts: DataFrame, known_links: DataFrame | None, percent: int, size: int) -> DataFrame:
     """Rows of (node, n_shingles, component) for texts of one node each, with links (one, two) that are known already."""
-    common = _common_tokens(texts, size)
-    outlines = _outlines(texts, common, percent, size)
+    # Sent to every worker once: a byte per place of the sketch.
+    levels = texts.sparkSession.sparkContext.broadcast(_shingle_levels(texts, size))
+    outlines = _outlines(texts, levels, percent, size)
     known = outlines.filter("n_shingles > 0 AND node IS NOT NULL")
     # Equal sets link; from here on one document stands for all of them.
     first = known.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
@@ -284,7 +302,7 @@ def _similar_nodes(texts: DataFrame, known_links: DataFrame | None, percent: int
         pairs = _pairs(outside.groupBy("node").agg(F.max_by("other", F.struct("times", -F.col("other"))).alias("other")))
         pairs = cut_lineage(pairs if tried is None else pairs.join(tried, ["one", "two"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = _verified(pairs, texts, common, percent, size)
+        found = _verified(pairs, texts, levels, percent, size)
         links = found if links is None else links.unionByName(found)
         component = connected_components(links)
         members = _written(meetings.join(component, "node", "left")
@@ -309,7 +327,7 @@ def _similar_nodes(texts: DataFrame, known_links: DataFrame | None, percent: int
                        .join(prefixes.withColumnsRenamed({"node": "two", "n_shingles": "n", "prefix": "its_prefix"}), "two")
                        .withColumn("times", F.size(F.array_intersect("prefix", "its_prefix"))).filter(enough)
                        .select("one", "two").distinct())
-    links = links.unionByName(_verified(rest, texts, common, percent, size)).unionByName(copies)
+    links = links.unionByName(_verified(rest, texts, levels, percent, size)).unionByName(copies)
     component = connected_components(links if known_links is None else links.unionByName(known_links))
     return (outlines.select("node", "n_shingles").join(component, "node", "left")
             .select("node", "n_shingles", F.coalesce("component", "node").alias("component")))
@@ -322,7 +340,7 @@ def _pairs(rows: DataFrame) -> DataFrame:
 def _write_sets(texts: DataFrame, size: int) -> DataFrame:
     """Shingle sets (node, tokens) of the given texts, written to the shared folder."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
             for part in slices(batch["text"], 1 << 22):
@@ -330,7 +348,7 @@ def _write_sets(texts: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"node": batch["node"].slice(start, len(part)), "tokens": pa.array(tokens, pa.binary())})
                 start += len(part)
 
-    return _written(texts.mapInArrow(pack, "node long, tokens binary"), "shingle_sets")
+    return _written(texts.mapInArrow(sets, "node long, tokens binary"), "shingle_sets")
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:

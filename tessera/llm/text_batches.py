@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,14 @@ def crc_remainder(column: str, modulus: int) -> Column:
     return (F.crc32(F.col(column).cast("string").cast("binary")) % modulus).cast("int")
 
 
+def give_back_memory() -> None:
+    """Return memory that a worker process no longer uses to the system, as it goes on to serve other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts of about ``max_bytes`` each (a longer text is alone)."""
     texts = pc.fill_null(texts, "")
@@ -38,8 +47,7 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
-        # A worker process serves many tasks; memory that it no longer uses goes back.
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
 
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text_batches import slices
+from tessera.llm.text_batches import give_back_memory, slices
 from tessera.session import work_path
 
 #: Words of a block fall into this many places by hash; buckets are runs of places.
@@ -124,6 +124,7 @@ def deal_words(blocks: DataFrame, n_buckets: int) -> DataFrame:
 
 def per_bucket(table: pa.Table) -> tuple[dict[bytes, int], list[np.ndarray], np.ndarray]:
     """Number the distinct words of a bucket: the numbering, each row's word numbers, and total marked counts."""
+    give_back_memory()
     numbers: dict[bytes, int] = {}
     rows = []
     for packed in table["words"]:
