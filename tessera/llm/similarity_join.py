@@ -294,7 +294,7 @@ def _similar_nodes(texts: DataFrame, known_links: DataFrame | None, percent: int
     links = tried = None
     members = meetings.withColumn("component", F.col("node"))
     one = F.struct("node", "n_shingles", "component")
-    for named in (F.min(one), F.max(one), F.min_by(one, F.xxhash64("node"))):
+    for named in (F.min(one), F.min_by(one, F.xxhash64("node"))):
         pivots = members.groupBy("token").agg(named.alias("pivot"))
         pivots = pivots.select("token", F.col("pivot.node").alias("other"), F.col("pivot.n_shingles").alias("n"),
                                F.col("pivot.component").alias("its_component"))
