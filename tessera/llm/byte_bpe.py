@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text_batches import whole_text
-from tessera.llm.word_blocks import deal_words, make_blocks, pack, per_bucket, restore_order, unpack
+from tessera.llm.word_blocks import make_dealt_blocks, pack, per_bucket, restore_order, unpack
 from tessera.sources.tables import read_table
 
 #: The split pattern that belongs to the rank files.
@@ -31,6 +31,7 @@ BLOCK_BYTES = 6 << 20
 BUCKET_BYTES = 16 << 20
 #: Documents decoded at a time.
 DECODED_AT_ONCE = 500
+ENCODED_WORDS = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "sizes": pa.binary(), "ids": pa.binary()})
 WORD_START = re.compile(r" (?<=\S )")
 
 
@@ -100,11 +101,16 @@ def encode_documents(docs: DataFrame, rank_file: str, decoded: bool = False) ->
     with open(rank_file, "rb") as file:
         ranks = file.read()
     texts = docs.select("doc_id", whole_text().alias("text"), F.lit(False).alias("mark"))
-    # Both uses of the blocks read this one shuffle, so they see the same blocks and texts are split once.
-    blocks = make_blocks(texts, split_words, BLOCK_BYTES).repartition("block")
     n_buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    # One shuffle moves the blocks and their words; both uses read it, so they see the same blocks and texts are split
+    # once.  Each use passes over the other's groups, as a filter would be moved below the shuffle and double it.
+    dealt = make_dealt_blocks(texts, split_words, n_buckets, BLOCK_BYTES).repartition("key")
+
+    result_schema = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())} | ({"decoded": pa.binary()} if decoded else {}))
 
     def encode(table: pa.Table) -> pa.Table:
+        if table["words"].null_count:
+            return ENCODED_WORDS.empty_table()
         numbers, rows, _ = per_bucket(table)
         encoder = _encoding(ranks)
         encoded = [encoder.encode_ordinary(word.decode()) for word in numbers]
@@ -115,12 +121,14 @@ def encode_documents(docs: DataFrame, rank_file: str, decoded: bool = False) ->
                                           for row in rows], pa.binary())})
 
     def reassemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
+        if blocks["codes"].null_count:
+            return result_schema.empty_table()
         words = words.sort_by("bucket")
         joined = lambda name: np.concatenate([unpack(x.as_py(), np.int32) for x in words[name]] or [np.zeros(0, np.int32)])
         sizes, ids = joined("sizes"), joined("ids")
         starts = np.cumsum(sizes, dtype=np.int64) - sizes
         parts = []
-        for block in blocks.drop_columns(["words", "marked"]).to_pylist():
+        for block in blocks.to_pylist():
             codes = restore_order(block, n_buckets)[unpack(block["codes"], np.int32)]
             ends = np.cumsum(block["n_words"])
             # A run of documents at a time keeps the index arrays small.
@@ -138,10 +146,9 @@ def encode_documents(docs: DataFrame, rank_file: str, decoded: bool = False) ->
             result = result.append_column("decoded", token_bytes(result["ids"].combine_chunks(), _token_table(ranks)))
         return result
 
-    encoded = (deal_words(blocks, n_buckets).groupBy("bucket")
-               .applyInArrow(encode, "block long, bucket long, sizes binary, ids binary"))
+    encoded = dealt.groupBy("key").applyInArrow(encode, "block long, bucket long, sizes binary, ids binary")
     schema = "doc_id long, ids array<int>" + ", decoded binary" * decoded
-    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(reassemble, schema)
+    return dealt.groupBy("key").cogroup(encoded.groupBy("block")).applyInArrow(reassemble, schema)
 
 
 def decode(ids: Column, rank_file: str) -> Column:

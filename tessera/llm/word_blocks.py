@@ -25,6 +25,8 @@ PLACES = 1 << 16
 ENTRIES_PER_BUCKET = 300_000
 BLOCKS = ("block long, doc_ids array<long>, marks array<boolean>, n_words array<int>, codes binary, places binary, "
           "words binary, marked binary, n_entries long")
+DEALT_BLOCKS = ("key long, block long, doc_ids array<long>, n_words array<int>, codes binary, places binary, bucket long, "
+                "words binary, marked binary")
 
 #: Words per text, codes of all words in order, and the dictionary.
 Split = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, pa.Array]]
@@ -55,6 +57,24 @@ def unpack_words(data: bytes) -> list[bytes]:
     return [text[start:end] for start, end in zip([0, *ends], ends)]
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], split: Split, block_bytes: int) -> Iterator[dict]:
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        start = 0
+        for texts in slices(batch["text"], block_bytes):
+            part = batch.slice(start, len(texts))
+            start += len(texts)
+            n_words, codes, dictionary = split(texts)
+            words = [w.encode() if isinstance(w, str) else w for w in dictionary.to_pylist()]
+            marks = part["mark"].to_numpy(zero_copy_only=False).astype(bool)
+            counts = np.bincount(codes[np.repeat(marks, n_words)], minlength=len(words)).astype(np.int32)
+            places = np.fromiter((crc32(w) >> 16 for w in words), np.uint16, len(words))
+            yield {"block": number, "doc_ids": part["doc_id"].to_pylist(), "marks": marks.tolist(),
+                   "n_words": n_words.tolist(), "codes": pack(codes.astype(np.int32)), "places": places,
+                   "words": words, "marked": counts}
+            number += 1
+
+
 def make_blocks(docs: DataFrame, split: Split, block_bytes: int = 1 << 25) -> DataFrame:
     """Documents (doc_id, text, mark) as blocks of up to ``block_bytes`` of text.
 
@@ -63,26 +83,33 @@ def make_blocks(docs: DataFrame, split: Split, block_bytes: int = 1 << 25) -> Da
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            start = 0
-            for texts in slices(batch["text"], block_bytes):
-                part = batch.slice(start, len(texts))
-                start += len(texts)
-                n_words, codes, dictionary = split(texts)
-                words = [w.encode() if isinstance(w, str) else w for w in dictionary.to_pylist()]
-                marks = part["mark"].to_numpy(zero_copy_only=False).astype(bool)
-                counts = np.bincount(codes[np.repeat(marks, n_words)], minlength=len(words)).astype(np.int32)
-                places = np.fromiter((crc32(w) >> 16 for w in words), np.uint16, len(words))
-                yield pa.RecordBatch.from_pylist([{
-                    "block": number, "doc_ids": part["doc_id"].to_pylist(), "marks": marks.tolist(),
-                    "n_words": n_words.tolist(), "codes": pack(codes.astype(np.int32)), "places": pack(places),
-                    "words": pack_words(words), "marked": pack(counts), "n_entries": len(words)}], _arrow(BLOCKS))
-                number += 1
+        for block in _blocks(batches, split, block_bytes):
+            packed = {"places": pack(block["places"]), "words": pack_words(block["words"]), "marked": pack(block["marked"]),
+                      "n_entries": len(block["words"])}
+            yield pa.RecordBatch.from_pylist([block | packed], _arrow(BLOCKS))
 
     return docs.select("doc_id", "text", "mark").mapInArrow(blocks, BLOCKS)
 
 
+def make_dealt_blocks(docs: DataFrame, split: Split, n_buckets: int, block_bytes: int) -> DataFrame:
+    """Blocks whose dictionaries are dealt to buckets at once, so that one shuffle by ``key`` moves both.
+
+    A row holds either a block without its words (``key`` is the block's number) or the words of one block that fall
+    into a bucket (``key`` is below zero, and ``codes`` is null).
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, split, block_bytes):
+            number, places = block["block"], block["places"]
+            yield pa.RecordBatch.from_pylist([block | {"key": number, "places": pack(places), "words": None, "marked": None}],
+                                             _arrow(DEALT_BLOCKS))
+            for bucket, words, marked in _deal(places, block["words"], block["marked"], n_buckets):
+                yield pa.RecordBatch.from_pylist([{"key": -1 - bucket, "block": number, "bucket": bucket,
+                                                   "words": words, "marked": marked}], _arrow(DEALT_BLOCKS))
+
+    return docs.select("doc_id", "text", "mark").mapInArrow(rows, DEALT_BLOCKS)
+
+
 def write_blocks(docs: DataFrame, split: Split) -> DataFrame:
     """Blocks written to the shared folder, for use in several jobs."""
     path = work_path(docs.sparkSession, "word_blocks")
@@ -104,20 +131,26 @@ def _buckets_of(places: np.ndarray, n_buckets: int) -> np.ndarray:
     return places.astype(np.int64) * n_buckets // PLACES
 
 
+def _deal(places: np.ndarray, words: list[bytes], marked: np.ndarray, n_buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each bucket that gets words of a dictionary, with these words and their marked counts."""
+    buckets = _buckets_of(places, n_buckets)
+    order = np.argsort(buckets, kind="stable")
+    cuts = np.flatnonzero(np.diff(buckets[order])) + 1
+    for own in np.split(order, cuts) if len(order) else []:
+        yield int(buckets[own[0]]), pack_words([words[i] for i in own.tolist()]), pack(marked[own])
+
+
 def deal_words(blocks: DataFrame, n_buckets: int) -> DataFrame:
     """Rows of (bucket, block, words, marked): the words of each block's dictionary that fall into a bucket."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.select(["block", "places", "words", "marked"]).to_pylist():
-                buckets = _buckets_of(unpack(row["places"], np.uint16), n_buckets)
-                words, marked = unpack_words(row["words"]), unpack(row["marked"], np.int32)
-                order = np.argsort(buckets, kind="stable")
-                cuts = np.flatnonzero(np.diff(buckets[order])) + 1
-                for own in np.split(order, cuts) if len(order) else []:
-                    yield pa.RecordBatch.from_pydict({
-                        "bucket": [int(buckets[own[0]])], "block": [row["block"]],
-                        "words": [pack_words([words[i] for i in own.tolist()])], "marked": [pack(marked[own])]})
+                dealt = _deal(unpack(row["places"], np.uint16), unpack_words(row["words"]), unpack(row["marked"], np.int32),
+                              n_buckets)
+                for bucket, words, marked in dealt:
+                    yield pa.RecordBatch.from_pydict({"bucket": [bucket], "block": [row["block"]], "words": [words],
+                                                      "marked": [marked]})
 
     return blocks.mapInArrow(deal, "bucket long, block long, words binary, marked binary")
 
