@@ -137,10 +137,29 @@ def test_mix_meets_targets_and_repeats(spark, odd, none):
     assert mixing.mix_documents(odd).count() == len(ODD) + 1 and mixing.mix_documents(none).count() == 0
 
 
+def test_documents_are_sampled_as_often_as_their_odds_say(spark):
+    """Many sources with the same sizes stand for many draws; every second source also takes one whole copy of all."""
+    sizes, draws = [10, 20, 30, 40, 50, 60, 70, 80] * 6 + [200, 0], 200
+    rows = [(draw * 100 + i, f"s{draw:03}", size) for draw in range(draws) for i, size in enumerate(sizes)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long").repartition(4)
+    taken = mixing.copies_taken(table, mixing.sampling_plan(table, weights=(1, 2))).collect()
+    for certain in (0, 1):
+        own = [r for r in taken if int(r.source[1:]) % 2 == certain]
+        left, uncertain = own[0].target - certain * sum(sizes), sorted(sizes)
+        while uncertain[-1] * (left - sum(sizes) + sum(uncertain)) > sum(s * s for s in uncertain):
+            uncertain.pop()
+        full_size = sum(s * s for s in uncertain) / (left - sum(sizes) + sum(uncertain))
+        for size in set(sizes):
+            copies = [r.copies - certain for r in own if r["size"] == size]
+            assert abs(sum(copies) / len(copies) - min(1.0, size / full_size)) < 0.06, (certain, size)
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 100)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
     assert got == {"a": 780.0, "b": 30.0, "c": 300.0}
+    equal = spark.createDataFrame([(name, 100) for name in "abcd"], "source string, size long")
+    assert {r.target for r in mixing.source_targets(equal, weights=(1,)).collect()} == {100.0}
 
 
 def test_fingerprints_of_edited_texts(odd, none):
