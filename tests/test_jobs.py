@@ -15,6 +15,7 @@ from tessera.models import knn
 from tessera.models.split import assign_split, stratified_split
 from tessera.plans import rides_etl
 from tessera.sources import csv as csv_io
+from tessera.sources.bucketed_state import read_state
 from tessera.sources.schemas import BOOKINGS
 from tessera.sources.tables import read_table
 from tessera.streaming import bookings as streams
@@ -104,7 +105,7 @@ def test_upsert_is_order_free_and_idempotent(spark):
         rides_etl.upsert(spark, a, feed.where(part == i))
     for i in (2, 0, 1, 0):
         rides_etl.upsert(spark, b, feed.where(part == i))
-    sa, sb = rides_etl.read_state(spark, a), rides_etl.read_state(spark, b)
+    sa, sb = read_state(spark, a), read_state(spark, b)
     assert sa.exceptAll(sb).count() == 0 and sb.exceptAll(sa).count() == 0
     assert sa.count() == feed.where(F.col("booking_id").isNotNull()).select("booking_id").distinct().count()
 
