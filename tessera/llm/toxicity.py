@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.text_batches import crc_remainder, slices, whole_text, word_codes
+from tessera.models.learners import without_summary
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
@@ -274,7 +275,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_sentences: int = 20_0
     # The features of the bounded sample are small, and each step of the solver goes over all partitions.
     features = cut_lineage(rows.select("label", array_to_vector(_sentence_column(F.col("text"), landmarks, ordinary)).alias("features"))
                            .repartition(4))
-    machine = LinearSVC(regParam=0.001, maxIter=25, tol=1e-4, standardization=False).fit(features)
+    machine = without_summary(LinearSVC(regParam=0.001, maxIter=25, tol=1e-4, standardization=False).fit(features))
     margins = machine.transform(features).select("label", F.slice(vector_to_array("rawPrediction"), 2, 1).alias("margin"))
     scale = LogisticRegression(regParam=1e-4).fit(margins.select("label", array_to_vector("margin").alias("features")))
     slope = float(scale.coefficients[0])

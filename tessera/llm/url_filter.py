@@ -12,6 +12,7 @@ from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.models.learners import without_summary
 from tessera.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -104,7 +105,7 @@ def train_url_classifier(labelled: DataFrame, sizes: tuple[int, ...] = (3, 4), n
             features.append(hashed)
     stages += [VectorAssembler(inputCols=features, outputCol="features"),
                LogisticRegression(regParam=regularisation, maxIter=100)]
-    return Pipeline(stages=stages).fit(_with_characters(rows))
+    return without_summary(Pipeline(stages=stages).fit(_with_characters(rows)))
 
 
 def _with_characters(rows: DataFrame) -> DataFrame:

@@ -59,7 +59,19 @@ def boosted_classifier(preset: str = "standard", seed: int = 42, label: str = "l
 
 def fit(df: DataFrame, features: Sequence[str], estimator, extra_stages: Sequence = ()) -> PipelineModel:
     """Fit ``[extra stages..., VectorAssembler, estimator]`` as one pipeline."""
-    return Pipeline(stages=[*extra_stages, assembler(features), estimator]).fit(df)
+    return without_summary(Pipeline(stages=[*extra_stages, assembler(features), estimator]).fit(df))
+
+
+def without_summary(model):
+    """The fitted model, or pipeline of models, without the summaries of its training.
+
+    A summary holds the query over the training rows.  Spark sends a classifier to its tasks together with its summary,
+    which is of no use there and fails if a part of that query can't be serialised.
+    """
+    for stage in getattr(model, "stages", [model]):
+        if getattr(stage, "hasSummary", False):
+            stage._java_obj.setSummary(SparkSession.active().sparkContext._jvm.scala.Option.empty())
+    return model
 
 
 def importances(spark: SparkSession, model: PipelineModel, features: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tessera.models import learners
 from tessera.plans import bikes, delivery, policies
 from tessera.sources.csv import write_csv
 from tests.conftest import data_dir
@@ -117,3 +118,10 @@ def test_loaded_survey_tree_scores_every_respondent(spark):
     rows = [(i, draw.choice(["More than 60 minutes", "60 minutes", "about 60"]), "3", None, "12.5") for i in range(5)]
     new = spark.createDataFrame(rows, "response_id long, maximum_wait_time string, family_size string, longitude string, latitude string")
     assert len({r.predicted_output for r in delivery.score_respondents(delivery.fit_tree(answers), new).collect()}) == 1
+
+
+def test_fitted_classifier_leaves_its_training_summary_behind(spark):
+    rows = spark.range(40).select((F.col("id") % 7).alias("a"), (F.col("id") % 2).cast("double").alias("label"))
+    model = learners.fit(rows, ["a"], learners.forest_classifier(trees=2))
+    assert not model.stages[-1].hasSummary
+    assert learners.predictions(model, rows).count() == 40
