@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: A field may hold line breaks, so a file can't be split and is read by one task.
+ROWS_PER_FILE = 250_000
 NULL_MARKER = "\u0000"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -41,9 +43,9 @@ def csv_options(encoding: str = "UTF-8") -> dict[str, str]:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", encoding: str = "UTF-8") -> None:
-    """Write a folder of headed CSV files (overwriting by default)."""
+    """Write a folder of headed CSV files of bounded length (overwriting by default)."""
     opts = csv_options(encoding)
-    opts.update({"nullValue": "", "emptyValue": '""', "quoteAll": "false"})
+    opts.update({"nullValue": "", "emptyValue": '""', "quoteAll": "false", "maxRecordsPerFile": str(ROWS_PER_FILE)})
     df.write.mode(mode).options(**opts).csv(path)
 
 

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
+from tessera.sources import csv as csv_io
 from tessera.sources import csv_scan
 
 UTC = datetime.timezone.utc
@@ -64,3 +65,12 @@ def test_expected_types_hold_unless_a_value_would_be_lost(spark):
 def test_header_without_rows(spark):
     table, found = scan(spark, "a,b\n")
     assert table.columns == ["a", "b"] and table.count() == 0 and found == {"a": None, "b": None}
+
+
+def test_long_tables_are_written_as_several_files(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 4)
+    folder = tempfile.mkdtemp(prefix="run-files-", dir="/tmp") + "/rows"
+    csv_io.write_csv(spark.range(10).coalesce(1), folder)
+    assert sum(name.endswith(".csv") for name in os.listdir(folder)) == 3
+    table, _ = csv_scan.scan_csv(spark, folder)
+    assert sorted(r.id for r in table.collect()) == list(range(10))
