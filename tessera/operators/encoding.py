@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from tessera.session import cut_lineage
 
 
+#: Size of the values of a column, up to which their codes are sent to every task.
+BROADCAST_BYTES = 16 << 20
+
+
 def _q(name: str):
     return F.col(f"`{name}`")
 
@@ -58,6 +62,25 @@ def fit_code_dictionaries(df: DataFrame, columns: Sequence[str], null_text: str
     return dense_codes(values, ["column"], "value")
 
 
+def fit_dictionaries(df: DataFrame, columns: Sequence[str], null_text: str | None = None) -> dict[str, DataFrame]:
+    """The codes of each column as ``label_encode`` takes them, one row per distinct value.
+
+    Adaptive execution broadcasts a column's share when it is measured small.
+    """
+    fitted = cut_lineage(fit_code_dictionaries(df, columns, null_text))
+    return {c: fitted.where(F.col("column") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code")) for c in columns}
+
+
+def broadcast_small(dictionaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The same codes, marked for broadcast where a column's values are few.
+
+    Rows that look up their codes then stay where they are.  In a shuffle, all rows with a frequent value, such as the text
+    for null, would meet in one task.
+    """
+    size = F.coalesce(F.sum(F.octet_length("__value") + 16), F.lit(0))
+    return {c: F.broadcast(d) if d.select(size).first()[0] <= BROADCAST_BYTES else d for c, d in dictionaries.items()}
+
+
 def label_encode(
     df: DataFrame,
     columns: Sequence[str],
@@ -75,10 +98,7 @@ def label_encode(
     if not columns:
         return df
     if dictionaries is None:
-        # One row per distinct value; adaptive execution broadcasts a column's share when it is measured small.
-        fitted = cut_lineage(fit_code_dictionaries(df, columns, null_text))
-        dictionaries = {c: fitted.where(F.col("column") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code"))
-                        for c in columns}
+        dictionaries = fit_dictionaries(df, columns, null_text)
     out = df
     for i, c in enumerate(columns):
         d = dictionaries.get(c)

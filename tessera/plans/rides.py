@@ -16,7 +16,7 @@ from tessera.functions import contains_ignore_case, round_half_away, utc_date, w
 from tessera.operators import aggregates as agg
 from tessera.operators.binning import cut_bins, histogram
 from tessera.operators.cleaning import current_rows
-from tessera.operators.encoding import label_encode
+from tessera.operators.encoding import broadcast_small, fit_dictionaries, label_encode
 from tessera.operators.filters import filter_in
 from tessera.operators.stats import correlation_long
 from tessera.operators.windows import gaussian_kde_grid, gaussian_smooth, stacked_offsets
@@ -306,7 +306,8 @@ def ride_correlations(df: DataFrame) -> DataFrame:
     """Pearson matrix after dropping identifiers and coding text (null as the level 'nan')."""
     kept = df.drop(*NON_BUSINESS_COLUMNS)
     text = [f.name for f in kept.schema.fields if f.dataType.simpleString() == "string"]
-    coded = label_encode(kept, text, null_text="nan")
+    codes = broadcast_small(fit_dictionaries(kept, text, null_text="nan"))
+    coded = label_encode(kept, text, null_text="nan", dictionaries=codes)
     return correlation_long(coded, coded.columns)
 
 

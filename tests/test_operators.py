@@ -13,7 +13,7 @@ from tessera.operators import cleaning
 from tessera.operators.aggregates import describe_numeric, modes_with_ties, table_profile
 from tessera.operators.binning import cut_bins, histogram
 from tessera.operators.columns import normalize_columns, normalize_name
-from tessera.operators.encoding import fit_indicators, indicator_names, indicator_vectors, label_encode
+from tessera.operators.encoding import broadcast_small, fit_dictionaries, fit_indicators, indicator_names, indicator_vectors, label_encode
 from tessera.operators.stats import correlation_long, pooled_ttest
 from tessera.operators.windows import gaussian_smooth, gaussian_weights
 from tessera.plans.policies import BMI_EDGES, BMI_LABELS
@@ -276,3 +276,12 @@ def test_exact_quantiles_of_many_values_and_poor_sketches(spark, monkeypatch):
     # A sketch whose values lie far from the ranks makes the search wider, not wrong.
     monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 20)
     assert quantiles.exact_quantiles(table, columns, wanted, margin=1e-6) == got
+
+
+def test_rows_stay_in_place_when_their_codes_are_few(spark):
+    rows = spark.createDataFrame([("b",), (None,), ("a",), (None,)], "x string").repartition(3)
+    codes = broadcast_small(fit_dictionaries(rows, ["x"], null_text="nan"))
+    coded = label_encode(rows, ["x"], null_text="nan", dictionaries=codes)
+    assert sorted(r.x for r in coded.collect()) == [0, 1, 2, 2]
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
