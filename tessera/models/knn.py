@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from tessera.session import cut_lineage
 
 SALT_BUCKETS = 16
+#: Rows of one cell, as a multiple of k, among which an upper bound of the k-th distance is sought.
+BOUNDING_ROWS = 16
 
 
 def _dist2(features: Sequence[str]) -> Column:
@@ -84,10 +86,14 @@ def nearest_neighbours(
         *[_cell(F.col(g), lo, w).alias(f"qc{d}") for d, (g, lo, w) in enumerate(zip(gnames, glos, gws))]))
     d2 = _dist2(features)
 
-    def candidates(rows: DataFrame, lo0, hi0, lo1, hi1) -> DataFrame:
+    # Any k training rows bound the k-th distance, so a crowded cell needs only some of its rows for that.
+    some = cut_lineage(t.withColumn("__r", F.row_number().over(Window.partitionBy("c0", "c1").orderBy(F.xxhash64("t_key"), "t_key")))
+                       .where(F.col("__r") <= BOUNDING_ROWS * k).drop("__r"))
+
+    def candidates(rows: DataFrame, t: DataFrame, lo0, hi0, lo1, hi1) -> DataFrame:
         boxed = rows.select("*", F.explode(F.sequence(lo0, hi0)).alias("c0")).select(
             "*", F.explode(F.sequence(lo1, hi1)).alias("c1"))
-        return boxed.join(t, ["c0", "c1"]).select("q_key", "t_key", "t_label", d2.alias("d2"))
+        return boxed.join(t, ["c0", "c1"]).select("q_key", "t_key", "t_label", d2.alias("d2"), *[c for c in rows.columns if c == "bound2"])
 
     # Grid extent over training and query cells: a ring this wide covers every training vector.
     cells = t.select("c0", "c1").unionByName(q.select(F.col("qc0").alias("c0"), F.col("qc1").alias("c1")))
@@ -100,7 +106,7 @@ def nearest_neighbours(
     pending = q.withColumn("ring", F.lit(0))
     ring = 0
     while True:
-        c = candidates(pending, F.col("qc0") - F.col("ring"), F.col("qc0") + F.col("ring"),
+        c = candidates(pending, some, F.col("qc0") - F.col("ring"), F.col("qc0") + F.col("ring"),
                        F.col("qc1") - F.col("ring"), F.col("qc1") + F.col("ring"))
         w = Window.partitionBy("q_key").orderBy("d2", "t_key")
         kth = c.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).groupBy("q_key").agg(
@@ -133,7 +139,8 @@ def nearest_neighbours(
     hi0 = F.least(span(0, 1), F.lit(ext[1]))
     lo1 = F.greatest(span(1, -1), F.lit(ext[2]))
     hi1 = F.least(span(1, 1), F.lit(ext[3]))
-    exact = candidates(qb, lo0, hi0, lo1, hi1)
+    # Most rows of a box lie outside the bound; only those within it are put in order.
+    exact = candidates(qb, t, lo0, hi0, lo1, hi1).where(F.col("d2") <= F.col("bound2"))
     w = Window.partitionBy("q_key").orderBy("d2", "t_key")
     top = exact.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select(F.col("q_key").alias(test_key), F.col("rank").cast("int"), F.sqrt("d2").alias("distance"),
