@@ -73,6 +73,20 @@ def test_bike_models_score_only_complete_rows(spark):
     assert all(0.0 <= row[m] <= 1.0 for m in bikes.METRICS)
 
 
+def test_knn_is_exact_where_rows_crowd_one_cell(spark, monkeypatch):
+    monkeypatch.setattr(knn, "BOUNDING_ROWS", 1)
+    rnd = random.Random(11)
+    # Nine of ten rows share the two widest features and differ in the narrow one only.
+    point = lambda i: (0.0, 0.0, rnd.random() * 9) if i % 10 else (rnd.random() * 900, rnd.random() * 900, rnd.random() * 9)
+    train, test = [(i, *point(i), i % 2) for i in range(600)], [(i, *point(i)) for i in range(40)]
+    got = knn.nearest_neighbours(spark.createDataFrame(train, "key long, a double, b double, c double, label int"),
+                                 spark.createDataFrame(test, "qid long, a double, b double, c double"), ["a", "b", "c"], 5, "key", "qid", "label")
+    found = {(r.qid, r["rank"]): (round(r.distance, 6), r.neighbour_label) for r in got.collect()}
+    for q in test:
+        nearest = sorted((math.dist(q[1:], t[1:4]), t[0], t[4]) for t in train)[:5]
+        assert [found[q[0], i + 1] for i in range(5)] == [(round(d, 6), label) for d, _, label in nearest]
+
+
 def test_knn_votes_break_ties_to_zero(spark):
     rows = [(1, 1, 1, 0.0, 1), (1, 2, 2, 0.0, 0), (1, 3, 3, 0.0, 1)]
     df = spark.createDataFrame(rows, "qid long, rank int, t long, distance double, neighbour_label int")
