@@ -63,3 +63,18 @@ def test_smaller_forests_are_parts_of_the_largest(rows):
         alone = grower.fit(some, grid[i])
         together, apart = ({r.id: r.prediction for r in m.transform(some).collect()} for m in (model, alone))
         assert len(model.trees) == grid[i][grower.numTrees] and together == pytest.approx(apart)
+
+
+def test_tuning_answers_for_all_sizes_in_one_pass(rows, short_branches, monkeypatch):
+    some = learners.assembler(FEATURES).transform(rows)
+    passes, predict = [], forest.ForestModel.predict
+    monkeypatch.setattr(forest.ForestModel, "predict", lambda self, *args: passes.append(1) or predict(self, *args))
+    sizes = [(2, 2), (2, 30), (4, 2), (4, 30)]
+    model = forest.tune(learners.forest_regressor(), some, sizes, folds=2, seed=1)
+    assert len(passes) == 2
+    # The label has far more steps than two levels can tell apart.
+    assert model.getOrDefault(model.maxDepth) == 30
+    found = model.predict(some, [(2, 30), (4, 30)], "found").select("id", "found").collect()
+    for i, trees in enumerate((2, 4)):
+        alone = {r.id: r.prediction for r in model.copy({model.numTrees: trees}).transform(some).collect()}
+        assert {r.id: r.found[i] for r in found} == pytest.approx(alone)
