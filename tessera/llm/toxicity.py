@@ -200,7 +200,7 @@ class Landmarks:
 
 
 def _sentence_column(text: Column, landmarks: list[str], ordinary: list[str], weights: np.ndarray | None = None,
-                     offset: float = 0.0, slice_bytes: int = 3 << 21) -> Column:
+                     offset: float = 0.0, slice_bytes: int = 1 << 22) -> Column:
     """Features of each text, or with ``weights`` its probability: a logistic function of the weighted kernel values."""
 
     @F.arrow_udf("array<float>" if weights is None else "double")
