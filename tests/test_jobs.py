@@ -8,6 +8,7 @@ import time
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,24 @@ def test_knn_is_exact_where_rows_crowd_one_cell(spark, monkeypatch):
         assert [found[q[0], i + 1] for i in range(5)] == [(round(d, 6), label) for d, _, label in nearest]
 
 
+def test_knn_visits_few_blocks_and_misses_none():
+    draw = np.random.default_rng(5)
+    # Two wide features hold the same few values everywhere; only the narrower ones tell the points apart.
+    points = np.column_stack([draw.integers(0, 3, (8000, 2)) * 500.0, draw.random((8000, 2)) * 100])
+    feature, value = knn.plan_cuts(points, 7)
+    block = knn.block_of(points, feature, value)
+    size, low, high = np.bincount(block, minlength=256), np.full((256, 4), np.inf), np.full((256, 4), -np.inf)
+    np.minimum.at(low, block, points)
+    np.maximum.at(high, block, points)
+    for i in range(127, 0, -1):
+        size[i], low[i], high[i] = size[2 * i] + size[2 * i + 1], np.minimum(low[2 * i], low[2 * i + 1]), np.maximum(high[2 * i], high[2 * i + 1])
+    squares = ((points[:200, None] - points) ** 2).sum(axis=2)
+    bound = np.sort(squares, axis=1)[:, 4]
+    at, visited = knn.blocks_within(points[:200], bound.copy(), low, high, size, 5)
+    needed = {(q, block[t]) for q, t in zip(*np.nonzero(squares <= bound[:, None]))}
+    assert needed <= set(zip(at, visited)) and len(at) < 200 * 5
+
+
 def test_knn_votes_break_ties_to_zero(spark):
     rows = [(1, 1, 1, 0.0, 1), (1, 2, 2, 0.0, 0), (1, 3, 3, 0.0, 1)]
     df = spark.createDataFrame(rows, "qid long, rank int, t long, distance double, neighbour_label int")
