@@ -12,6 +12,7 @@ from tessera.operators import cleaning
 from tessera.operators.aggregates import group_mean_stderr, table_profile
 from tessera.operators.columns import columns_of_type
 from tessera.operators.encoding import label_encode
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 from tessera.operators.quantiles import exact_quantiles
 
@@ -44,7 +45,8 @@ def score_model(df: DataFrame, seed: int = 42) -> DataFrame:
                                   as_double=numeric)
     coded = label_encode(filled, text)
     features = [c for c in df.columns if c not in (KEY, TARGET)]
-    split = assign_split(coded.select(KEY, TARGET, *[F.col(c).cast("double").alias(c) for c in features]), [KEY], 0.3, seed)
+    # The moments, the forest and its predictions all start from these rows, so they are filled and coded once.
+    split = cut_lineage(assign_split(coded.select(KEY, TARGET, *[F.col(c).cast("double").alias(c) for c in features]), [KEY], 0.3, seed))
     train = split.where(F.col("split") == "train")
     moments = cleaning.fit_moments(train, features)
     scaled = cleaning.standard_scale(split, features, moments).withColumn("label", F.col(TARGET).cast("double"))
